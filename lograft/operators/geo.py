@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lograft.functions import ipv4
-from lograft.session import DEFAULT_BROADCAST_ROWS, is_bounded
+from lograft.session import DEFAULT_BROADCAST_ROWS, is_bounded, run_folder
+from lograft.sources.tables import stage_table
 
 
 def parse_blocks(blocks: DataFrame) -> DataFrame:
@@ -96,7 +97,10 @@ def locate(
     NULL when none does, when the host is not IPv4, or when the winning block's
     location is NULL or unknown.  Row count and order of ``df`` are kept.
     """
-    table = _block_countries(blocks, locations)
+    # Write the keyed dimension once to the shared folder; the size check and
+    # every probe then read that small Parquet table.
+    spark = df.sparkSession
+    table = stage_table(_block_countries(blocks, locations), f"{run_folder(spark, 'block_keys')}/table")
     if not is_bounded(table, max_broadcast_rows):
         return _locate_by_address_map(df, table, host_col)
     lengths = sorted(
