@@ -63,7 +63,7 @@ def split_roster_records(lines: DataFrame) -> DataFrame:
 def roster_tables(lines: DataFrame) -> dict[str, DataFrame]:
     """Typed tables per record kind, plus the rejects."""
     kinds = split_roster_records(lines)
-    comma = F.transform(F.split(F.col("line"), ",", -1), F.trim)
+    comma = F.transform(F.split(F.col("line"), ",", -1), lambda f: F.trim(f))
     tab = F.split(F.col("line"), "\t", -1)
     schools = kinds.where(F.col("kind") == "schools").select(
         whole_number(F.get(comma, 1)).alias("school_id"),
