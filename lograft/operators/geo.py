@@ -191,3 +191,36 @@ def join_country(
     if how == "left_anti":
         return log.join(side, cond, "left_anti")
     return log.join(side, cond, how).drop("_ipaddr")
+
+
+def join_ip_range(
+    df: DataFrame,
+    ranges: DataFrame,
+    host_col: str = "host",
+    bucket_bits: int = 16,
+    how: str = "left",
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Range join of addresses to non-overlapping ``[ip_start, ip_end]`` ranges
+    (any other columns of ``ranges`` are carried along).
+
+    Each range is listed under every ``2^(32 - bucket_bits)``-address bucket it
+    touches, so the table grows by at most the number of buckets; an address
+    probes its own bucket with an equi-join and ``between`` keeps the range
+    that contains it.  The bucketed table is broadcast when within the bound,
+    otherwise the join shuffles on the bucket."""
+    shift = 32 - bucket_bits
+    extra = [c for c in ranges.columns if c not in ("ip_start", "ip_end")]
+    by_bucket = ranges.select(
+        F.explode(F.sequence(F.shiftright("ip_start", shift), F.shiftright("ip_end", shift))).alias("_bucket"),
+        F.col("ip_start").alias("_start"),
+        F.col("ip_end").alias("_end"),
+        *extra,
+    )
+    if is_bounded(by_bucket, max_broadcast_rows):
+        by_bucket = F.broadcast(by_bucket)
+    probe = df.withColumn("_ip", ipv4.ipv4_to_long(F.col(host_col)))
+    cond = (F.shiftright(F.col("_ip"), shift) == F.col("_bucket")) & F.col("_ip").between(
+        F.col("_start"), F.col("_end")
+    )
+    return probe.join(by_bucket, cond, how).drop("_ip", "_bucket", "_start", "_end")
