@@ -7,12 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lograft.functions.logline import MONTHS
 from lograft.session import read_table, run_folder
+from lograft.sources.text import spread_lines
 
 __all__ = ["table", "run_folder", "VALID_LOG_SQL", "PARSED_LOG_SQL", "ACCESS_LOG_RE"]
 
 
+# Raw line tables: parsing them is CPU-heavy, so their rows are spread over
+# the cluster when the scan alone would not use it.
+LINE_TABLES = ("access_log", "book_lines", "payroll_lines", "article_lines", "roster_lines", "element_lines")
+
+
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    return read_table(spark, base_dir, name)
+    df = read_table(spark, base_dir, name)
+    return spread_lines(df) if name in LINE_TABLES else df
 
 
 # The combined-log pattern in RE2 syntax (no possessive quantifiers).

@@ -49,3 +49,18 @@ def union_line_sources(*sources: DataFrame) -> DataFrame:
     for other in sources[1:]:
         out = out.unionByName(other.select("file", "line"))
     return out
+
+
+def spread_lines(lines: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spreads raw lines over the cluster before CPU-heavy parsing when the
+    scan yields fewer partitions than the cluster runs tasks at once.
+
+    A single gzip file or a Parquet file with one row group is read by one
+    task; parsing it there leaves every other core idle.  A round-robin
+    repartition costs one shuffle of the raw text and is skipped when the
+    scan is already split finely, as a large input is."""
+    spark = lines.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= target:
+        return lines
+    return lines.repartition(target)
