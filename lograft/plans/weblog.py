@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lograft.functions import logline as L
 from lograft.operators import weblog as W
 from lograft.operators.relational import top_k
 from lograft.plans.common import PARSED_LOG_SQL, VALID_LOG_SQL, run_folder, table
@@ -246,3 +247,41 @@ def first_page_hits(spark: SparkSession, base_dir: str, page: str = "Main_Page",
 FIRST_PAGE_HITS_SQL = f"""WITH {VALID_LOG_SQL}
 SELECT CAST(row_number() OVER (ORDER BY ts, line) AS INTEGER) AS rank, ts, time_raw AS datetime, line
 FROM valid WHERE wikipage = 'Main_Page' ORDER BY ts, line LIMIT 50"""
+
+
+# ------------------------------------------------------- further reports
+
+
+def status_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hits per local day and status class (2xx ... 5xx), for error-rate
+    dashboards."""
+    log = _valid(spark, base_dir)
+    klass = F.concat(F.floor(F.col("status") / 100).cast("string"), F.lit("xx"))
+    return log.groupBy(L.local_date(F.col("time_raw")).alias("date"), klass.alias("status_class")).agg(
+        F.count(F.lit(1)).alias("hits")
+    )
+
+
+STATUS_BY_DAY_SQL = f"""WITH {VALID_LOG_SQL}
+SELECT local_date AS date, CAST(status // 100 AS VARCHAR) || 'xx' AS status_class, count(*) AS hits
+FROM valid GROUP BY 1, 2"""
+
+
+def top_referrer_hosts(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` host names that refer most hits (from http(s) referrers)."""
+    log = _valid(spark, base_dir)
+    ref_host = F.regexp_extract(F.col("referrer"), r"^https?://([^/:?#]+)", 1)
+    counts = (
+        log.select(F.lower(ref_host).alias("referrer_host"))
+        .where(F.col("referrer_host") != "")
+        .groupBy("referrer_host")
+        .agg(F.count(F.lit(1)).alias("hits"))
+    )
+    return top_k(counts, "hits", "referrer_host", k)
+
+
+TOP_REFERRER_HOSTS_SQL = f"""WITH {VALID_LOG_SQL},
+c AS (SELECT lower(regexp_extract(referrer, '^https?://([^/:?#]+)', 1)) AS referrer_host, count(*) AS hits
+      FROM valid GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY hits DESC, referrer_host DESC) AS INTEGER) AS rank, referrer_host, hits
+FROM c WHERE referrer_host <> '' ORDER BY hits DESC, referrer_host DESC LIMIT 20"""
