@@ -38,8 +38,17 @@ def merge_sketches(sketches: DataFrame, group: Column | str, out: str) -> DataFr
     return sketches.groupBy(g).agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias(out))
 
 
-def heavy_hitters(df: DataFrame, key: str, fraction: float, out: str = "hits") -> DataFrame:
-    """Keys holding at least ``fraction`` of all rows, with their row counts."""
+def heavy_hitters(
+    df: DataFrame, key: str, fraction: float, out: str = "hits", stage_path: str | None = None
+) -> DataFrame:
+    """Keys holding at least ``fraction`` of all rows, with their row counts.
+
+    With ``stage_path`` the per-key counts are written there once and both
+    the total and the filter read that small table, so the input is scanned
+    and parsed a single time."""
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(out))
+    if stage_path is not None:
+        counts.write.mode("overwrite").parquet(stage_path)
+        counts = df.sparkSession.read.parquet(stage_path)
     total = counts.select(F.sum(out)).scalar()
     return counts.where(F.col(out) >= F.lit(fraction) * total)

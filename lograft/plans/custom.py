@@ -39,7 +39,8 @@ SELECT local_date AS date, count(DISTINCT host) AS hosts FROM valid GROUP BY 1""
 def approx_top_hosts(spark: SparkSession, base_dir: str, fraction: float = 0.01) -> DataFrame:
     """Hosts sending at least ``fraction`` of valid hits, with their hits."""
     log = W.valid_log(table(spark, base_dir, "access_log"))
-    return K.heavy_hitters(log.select("host"), "host", fraction)
+    path = f"{run_folder(spark, 'approx_top_hosts')}/host_counts"
+    return K.heavy_hitters(log.select("host"), "host", fraction, stage_path=path)
 
 
 APPROX_TOP_HOSTS_SQL = f"""WITH {VALID_LOG_SQL},

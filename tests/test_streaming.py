@@ -135,3 +135,28 @@ def test_country_upsert_is_order_independent(spark):
             J.run_to_completion(I.start_country_upsert(src, f"{root}/{name}/t", f"{root}/{name}/ck"))
     got = [sorted(tuple(r) for r in sinks.read_latest_version(spark, f"{root}/{n}/t", f"{root}/{n}/ck", "ipaddr string, country string").collect()) for n in ("ab", "ba")]
     assert got[0] == got[1] == [("1.1.1.1", "B"), ("2.2.2.2", "Z"), ("3.3.3.3", "C")]
+
+
+def test_ingest_reads_gzip_log_folders(spark):
+    import gzip
+    import os
+
+    root = _scratch()
+    # Made-up log files: one plain, one gzip, in nested node folders.
+    good = '1.2.3.4 - - [01/Mar/2012:10:00:02 -0800] "GET /wiki/A HTTP/1.0" 200 9 "-" "a"'
+    os.makedirs(f"{root}/logs/node000")
+    os.makedirs(f"{root}/logs/node001")
+    with open(f"{root}/logs/node000/access.log-20120301", "w") as f:
+        f.write(good + "\ntruncated line\n")
+    with gzip.open(f"{root}/logs/node001/access.log-20120302.gz", "wt") as f:
+        f.write(good.replace("01/Mar", "02/Mar") + "\n" + good + "\n")
+    from lograft.sources.text import stream_with_filename
+
+    go = lambda: J.run_to_completion(I.start_log_ingest(stream_with_filename(spark, f"{root}/logs"), f"{root}/t", f"{root}/ck"))
+    go()
+    go()
+    got = I.ingested_log(spark, f"{root}/t")
+    assert got.count() == 3
+    assert sorted(str(r.local_date) for r in got.collect()) == ["2012-03-01", "2012-03-01", "2012-03-02"]
+    bad = I.quarantined_lines(spark, f"{root}/t").collect()
+    assert [r.line for r in bad] == ["truncated line"] and bad[0].file.endswith("access.log-20120301")
