@@ -125,3 +125,18 @@ def quality_counts(df: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
     return wide.selectExpr(f"stack({len(checks)}, {stack}) as (name, n)").select(
         "name", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")
     )
+
+
+def split_mixed_records(
+    lines: DataFrame, rules: Mapping[str, Column], reject: str = "reject"
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Tags each row with the first rule it satisfies (tag, field count or
+    file name tests, say), and returns the tagged table plus one DataFrame per
+    kind, the unmatched rows under ``reject``.  One pass computes the tag;
+    each kind is a filter of it."""
+    kind = F.lit(reject)
+    for name, predicate in reversed(list(rules.items())):
+        kind = F.when(predicate, F.lit(name)).otherwise(kind)
+    tagged = lines.withColumn("kind", kind)
+    tables = {name: tagged.where(F.col("kind") == name) for name in [*rules, reject]}
+    return tagged, tables

@@ -42,15 +42,25 @@ def top_words(
     if not keep_empty:
         words = words.where(F.col("word") != "")
     if pattern is not None:
-        words = words.where(F.col("word").rlike(f"^(?:{pattern})$"))
+        words = filter_tokens(words, pattern=pattern)
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return top_k(counts, "n", "word", k)
 
 
+def filter_tokens(words: DataFrame, stopwords: Iterable[str] = (), pattern: str | None = None) -> DataFrame:
+    """Drops stop words and keeps words that match ``pattern`` as a whole."""
+    stop = list(stopwords)
+    if stop:
+        words = words.where(~F.col("word").isin(stop))
+    if pattern is not None:
+        words = words.where(F.col("word").rlike(f"(?s)^(?:{pattern})$"))
+    return words
+
+
 def frequent_words(lines: DataFrame, stopwords: Iterable[str], above: int = 3) -> DataFrame:
     """Non-stop words (punctuation and non-ASCII removed, lower-cased) whose
     total count is strictly greater than ``above``."""
-    words = tokenize(lines, "no_punct").where(~F.col("word").isin(list(stopwords)))
+    words = filter_tokens(tokenize(lines, "no_punct"), stopwords)
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
     return counts.where(F.col("n") > above)
 

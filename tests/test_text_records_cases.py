@@ -140,3 +140,17 @@ def test_article_months(spark):
     lines = ["1\tA\t2008-05-28T07:42:08Z\t10", "2\tB\t20080528\t5", "3\tC\t\t1", "4"]
     df = spark.createDataFrame([("a.tsv", x) for x in lines], "file string, line string")
     assert {r.month: r.n for r in R.records_by_month(df).collect()} == {"2008-05": 1, "20080528": 1, "": 1}
+
+
+def test_filter_tokens_whole_match_and_stop_words(spark):
+    words = spark.createDataFrame([("hat",), ("that",), ("h",), ("h x",), ("the",)], "word string")
+    got = sorted(r.word for r in T.filter_tokens(words, ["hat"], "h.*").collect())
+    assert got == ["h", "h x"]
+
+
+def test_split_mixed_records_by_rules(spark):
+    df = spark.createDataFrame([("T,a",), ("T,b,c",), ("U,x",), ("",)], "line string")
+    parts = F.size(F.split(F.col("line"), ","))
+    tagged, tables = Rel.split_mixed_records(df, {"two": parts == 2, "three": parts == 3})
+    assert {k: v.count() for k, v in tables.items()} == {"two": 2, "three": 1, "reject": 1}
+    assert tagged.count() == 4
