@@ -79,16 +79,24 @@ def _block_countries(blocks: DataFrame, locations: DataFrame) -> DataFrame:
         F.max_by(F.struct("network", "geoname_id"), "network").alias("b")
     )
     return one.select("prefix_len", "key", "b.network", "b.geoname_id").join(
-        F.broadcast(loc), "geoname_id", "left"
+        F.broadcast(loc) if is_bounded(loc) else loc, "geoname_id", "left"
     )
 
 
+def prepare_blocks(blocks: DataFrame, locations: DataFrame, path: str) -> DataFrame:
+    """Writes the keyed block table (prefix_len, key, network, geoname_id,
+    country) to ``path``, partitioned by prefix length, and returns it.  The
+    lookups below read it; a fixed block list can be prepared once and reused."""
+    return stage_table(_block_countries(blocks, locations), path, partition_by=("prefix_len",))
+
+
 def locate(
     df: DataFrame,
-    blocks: DataFrame,
-    locations: DataFrame,
+    blocks: DataFrame | None = None,
+    locations: DataFrame | None = None,
     host_col: str = "host",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    prepared: DataFrame | None = None,
 ) -> DataFrame:
     """Adds ``network``, ``geoname_id``, ``country`` and ``located`` to each row
     of ``df`` by the narrowest block containing its IPv4 ``host_col``.
@@ -96,11 +104,13 @@ def locate(
     ``located`` is true when some block contains the address; ``country`` is
     NULL when none does, when the host is not IPv4, or when the winning block's
     location is NULL or unknown.  Row count and order of ``df`` are kept.
+    Give either ``blocks`` and ``locations`` or a ``prepared`` block table.
     """
-    # Write the keyed dimension once to the shared folder; the size check and
-    # every probe then read that small Parquet table.
-    spark = df.sparkSession
-    table = stage_table(_block_countries(blocks, locations), f"{run_folder(spark, 'block_keys')}/table")
+    table = prepared
+    if table is None:
+        # Write the keyed dimension once to the shared folder; the size check
+        # and every probe then read that small Parquet table.
+        table = prepare_blocks(blocks, locations, f"{run_folder(df.sparkSession, 'block_keys')}/table")
     if not is_bounded(table, max_broadcast_rows):
         return _locate_by_address_map(df, table, host_col)
     lengths = sorted(

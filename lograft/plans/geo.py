@@ -28,6 +28,23 @@ def _locations(spark: SparkSession, base_dir: str) -> DataFrame:
     return table(spark, base_dir, "geo_locations")
 
 
+_PREPARED: dict[tuple[str, str], DataFrame] = {}
+
+
+def _prepared_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The keyed block table of ``base_dir``, prepared once per application:
+    the block and location lists are fixed dimensions."""
+    key = (spark.sparkContext.applicationId, base_dir)
+    if key not in _PREPARED:
+        path = f"{run_folder(spark, 'block_keys')}/table"
+        _PREPARED[key] = G.prepare_blocks(_blocks(spark, base_dir), _locations(spark, base_dir), path)
+    return _PREPARED[key]
+
+
+def _locate(df: DataFrame, spark: SparkSession, base_dir: str) -> DataFrame:
+    return G.locate(df, prepared=_prepared_blocks(spark, base_dir))
+
+
 def _countries(spark: SparkSession, base_dir: str) -> DataFrame:
     return G.country_list(table(spark, base_dir, "ip_country"))
 
@@ -105,7 +122,8 @@ FROM ip_blocks b JOIN geo_locations l ON b.geoname_id = l.geoname_id"""
 
 def geolocate_hosts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Country of each distinct valid host by its narrowest containing block."""
-    return G.geolocate_hosts(_valid(spark, base_dir), _blocks(spark, base_dir), _locations(spark, base_dir))
+    hosts = _valid(spark, base_dir).select("host").distinct()
+    return _locate(hosts, spark, base_dir).where("located").select("host", "network", "country")
 
 
 GEOLOCATE_HOSTS_SQL = f"""WITH {VALID_LOG_SQL}, {BLOCKS_SQL.strip()}, {HOST_BLOCK_SQL.strip()}
@@ -115,7 +133,7 @@ SELECT host, network, country FROM host_block"""
 def hits_with_block_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every valid hit with the country of its address block (NULL if none)."""
     hits = _valid(spark, base_dir).select("host", L.instant(F.col("time_raw")).alias("ts"), "url")
-    located = G.locate(hits, _blocks(spark, base_dir), _locations(spark, base_dir))
+    located = _locate(hits, spark, base_dir)
     return located.select("host", "ts", "url", "country")
 
 
@@ -127,7 +145,7 @@ def hits_by_country_cidr(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid hits per country located through address blocks, written as a
     report in descending country order."""
     hits = _valid(spark, base_dir).select("host")
-    located = G.locate(hits, _blocks(spark, base_dir), _locations(spark, base_dir))
+    located = _locate(hits, spark, base_dir)
     counts = located.where(F.col("country").isNotNull()).groupBy("country").agg(F.count(F.lit(1)).alias("hits"))
     path = f"{run_folder(spark, 'hits_by_country_cidr')}/report"
     sink_single_file(counts, path, F.col("country").desc())
@@ -142,7 +160,7 @@ WHERE hb.country IS NOT NULL GROUP BY 1 ORDER BY 1 DESC"""
 def bot_share_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per located country (NULL included): hits and bot hits."""
     hits = _valid(spark, base_dir).select("host", L.is_bot(F.col("agent")).alias("bot"))
-    located = G.locate(hits, _blocks(spark, base_dir), _locations(spark, base_dir))
+    located = _locate(hits, spark, base_dir)
     return located.groupBy("country").agg(
         F.count(F.lit(1)).alias("hits"), F.count_if(F.col("bot")).alias("bot_hits")
     )
@@ -158,7 +176,7 @@ def attack_sources_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     from lograft.operators.forensics import sqli_candidates
 
     attacks = sqli_candidates(table(spark, base_dir, "access_log")).select("host")
-    located = G.locate(attacks, _blocks(spark, base_dir), _locations(spark, base_dir))
+    located = _locate(attacks, spark, base_dir)
     return located.groupBy("country").agg(
         F.count_distinct("host").alias("sources"), F.count(F.lit(1)).alias("hits")
     )
@@ -180,7 +198,7 @@ def top_hosts_with_country(spark: SparkSession, base_dir: str, k: int = 1000) ->
         F.get_json_object("value_json", "$[1]").alias("host"),
         F.get_json_object("value_json", "$[0]").cast("bigint").alias("hits"),
     )
-    located = G.locate(back, _blocks(spark, base_dir), _locations(spark, base_dir))
+    located = _locate(back, spark, base_dir)
     return located.where(F.col("country").isNotNull()).select("host", "hits", "country")
 
 
