@@ -30,7 +30,8 @@ ACCESS_LOG_RE = (
 
 _RE_SQL = ACCESS_LOG_RE.replace("'", "''")
 
-# Every access-log line with its fields (NULL when the line is not valid).
+# Every access-log line with its fields (NULL when the line is not valid);
+# ts is the instant as a UTC timestamp without zone.
 PARSED_LOG_SQL = f"""
 parsed_raw AS (
   SELECT file, line,
@@ -56,7 +57,7 @@ parsed AS (
          CASE WHEN is_valid AND p.size <> '-' THEN TRY_CAST(p.size AS BIGINT) END AS size,
          CASE WHEN is_valid THEN p.referrer END AS referrer,
          CASE WHEN is_valid THEN p.agent END AS agent,
-         CASE WHEN is_valid THEN strptime(p.time_raw, '%d/%b/%Y:%H:%M:%S %z') END AS ts,
+         CASE WHEN is_valid THEN timezone('UTC', strptime(p.time_raw, '%d/%b/%Y:%H:%M:%S %z')) END AS ts,
          CASE WHEN is_valid THEN CAST(strptime(substr(p.time_raw, 1, 11), '%d/%b/%Y') AS DATE) END AS local_date
   FROM parsed_raw
 )"""

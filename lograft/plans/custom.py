@@ -164,7 +164,8 @@ def reduce_groups(spark: SparkSession, base_dir: str, rows_per_slice: int = 200_
 REDUCE_GROUPS_SQL = f"""WITH {VALID_LOG_SQL},
 t AS (SELECT host, epoch(ts) AS s FROM valid),
 g AS (SELECT host, s - lag(s) OVER (PARTITION BY host ORDER BY s) AS gap, s FROM t)
-SELECT host, count(*) AS hits, to_timestamp(min(s)) AS first_ts, to_timestamp(max(s)) AS last_ts,
+SELECT host, count(*) AS hits, make_timestamp(CAST(min(s) AS BIGINT) * 1000000) AS first_ts,
+       make_timestamp(CAST(max(s) AS BIGINT) * 1000000) AS last_ts,
        CAST(coalesce(max(gap), 0) AS BIGINT) AS longest_gap_s
 FROM g GROUP BY 1"""
 

@@ -50,7 +50,7 @@ SELECT host, ts,
        strftime(local_date, '%Y-%m-%d') || 'T' || substr(time_raw, 13, 8) || substr(time_raw, 22, 3)
          || ':' || substr(time_raw, 25, 2) AS datetime,
        local_date AS date, substr(time_raw, 13, 8) AS time,
-       strftime(timezone('UTC', ts), '%Y-%m') AS utc_month,
+       strftime(ts, '%Y-%m') AS utc_month,
        url, wikipage, status, size, agent, bot, os
 FROM valid"""
 
@@ -113,7 +113,7 @@ def daily_hits_utc(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 DAILY_HITS_UTC_SQL = f"""WITH {VALID_LOG_SQL}
-SELECT CAST(timezone('UTC', ts) AS DATE) AS date, count(*) AS hits FROM valid GROUP BY 1"""
+SELECT CAST(ts AS DATE) AS date, count(*) AS hits FROM valid GROUP BY 1"""
 
 
 # ------------------------------------------------------------- page reports
@@ -203,7 +203,7 @@ def bot_stats_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 BOT_STATS_BY_MONTH_SQL = f"""WITH {PARSED_LOG_SQL},
-b AS (SELECT CASE WHEN is_valid THEN strftime(timezone('UTC', ts), '%Y-%m') END AS yearmonth,
+b AS (SELECT CASE WHEN is_valid THEN strftime(ts, '%Y-%m') END AS yearmonth,
              size, contains(lower(agent), 'bot') AS bot FROM parsed)
 SELECT yearmonth, count(*) AS count,
        CAST(sum(CASE WHEN bot THEN 1 ELSE 0 END) AS BIGINT) AS botcount,
