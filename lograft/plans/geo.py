@@ -288,3 +288,18 @@ SELECT CAST(row_number() OVER (ORDER BY v.ts, c.country, v.line) AS INTEGER) AS
        v.ts, v.time_raw AS datetime, c.country, v.line
 FROM valid v JOIN clist c ON v.host = c.ipaddr
 WHERE v.wikipage = 'Main_Page' ORDER BY v.ts, c.country, v.line LIMIT 50"""
+
+
+def bytes_by_country_cidr(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hits and bytes served per country located through address blocks
+    (NULL country for hosts no block locates); '-' sizes add nothing."""
+    hits = _valid(spark, base_dir).select("host", "size")
+    located = _locate(hits, spark, base_dir)
+    return located.groupBy("country").agg(
+        F.count(F.lit(1)).alias("hits"), F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("bytes")
+    )
+
+
+BYTES_BY_COUNTRY_CIDR_SQL = f"""WITH {VALID_LOG_SQL}, {BLOCKS_SQL.strip()}, {HOST_BLOCK_SQL.strip()}
+SELECT hb.country, count(*) AS hits, CAST(coalesce(sum(v.size), 0) AS BIGINT) AS bytes
+FROM valid v LEFT JOIN host_block hb ON v.host = hb.host GROUP BY 1"""

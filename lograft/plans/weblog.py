@@ -7,7 +7,7 @@ The ``*_SQL`` constants state each report in SQL over the same tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lograft.functions import logline as L
@@ -285,3 +285,74 @@ c AS (SELECT lower(regexp_extract(referrer, '^https?://([^/:?#]+)', 1)) AS refer
       FROM valid GROUP BY 1)
 SELECT CAST(row_number() OVER (ORDER BY hits DESC, referrer_host DESC) AS INTEGER) AS rank, referrer_host, hits
 FROM c WHERE referrer_host <> '' ORDER BY hits DESC, referrer_host DESC LIMIT 20"""
+
+
+def hits_by_local_hour(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hits per hour of the day in the line's own clock (0-23), for capacity
+    planning."""
+    hour = F.substring(F.col("time_raw"), 13, 2).cast("int")
+    return _valid(spark, base_dir).groupBy(hour.alias("hour")).agg(F.count(F.lit(1)).alias("hits"))
+
+
+HITS_BY_LOCAL_HOUR_SQL = f"""WITH {VALID_LOG_SQL}
+SELECT CAST(substr(time_raw, 13, 2) AS INTEGER) AS hour, count(*) AS hits FROM valid GROUP BY 1"""
+
+
+def error_share_by_page(spark: SparkSession, base_dir: str, min_hits: int = 20) -> DataFrame:
+    """Per wiki page with at least ``min_hits`` hits: hits, client (4xx) and
+    server (5xx) errors and their share, to find broken pages."""
+    log = W.with_page_and_agent(_valid(spark, base_dir)).where(F.col("wikipage").isNotNull())
+    agg = log.groupBy("wikipage").agg(
+        F.count(F.lit(1)).alias("hits"),
+        F.count_if(F.col("status").between(400, 499)).alias("client_errors"),
+        F.count_if(F.col("status").between(500, 599)).alias("server_errors"),
+    )
+    share = ((F.col("client_errors") + F.col("server_errors")) / F.col("hits")).alias("error_share")
+    return agg.where(F.col("hits") >= min_hits).select("wikipage", "hits", "client_errors", "server_errors", share)
+
+
+ERROR_SHARE_BY_PAGE_SQL = f"""WITH {VALID_LOG_SQL},
+a AS (SELECT wikipage, count(*) AS hits,
+             count(*) FILTER (WHERE status BETWEEN 400 AND 499) AS client_errors,
+             count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors
+      FROM valid WHERE wikipage IS NOT NULL GROUP BY 1)
+SELECT wikipage, hits, client_errors, server_errors, (client_errors + server_errors) / hits AS error_share
+FROM a WHERE hits >= 20"""
+
+
+def session_counts_by_host(
+    spark: SparkSession, base_dir: str, gap_seconds: int = 1800, slice_seconds: int = 3600
+) -> DataFrame:
+    """Per host: hits and visits, a visit ending after ``gap_seconds`` without
+    a hit.
+
+    Gaps are found with a window inside each (host, time slice), so a busy
+    host is spread over its slices; a second window over each host's slice
+    rows adds the gaps that fall between slices."""
+    t = F.unix_seconds(L.instant(F.col("time_raw")))
+    hits = _valid(spark, base_dir).select("host", t.alias("t")).where(F.col("t").isNotNull())
+    hits = hits.withColumn("slice", F.floor(F.col("t") / slice_seconds))
+    in_slice = Window.partitionBy("host", "slice").orderBy("t")
+    gaps = hits.withColumn("_gap", F.col("t") - F.lag("t").over(in_slice))
+    per_slice = gaps.groupBy("host", "slice").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("_gap") > gap_seconds).alias("breaks"),
+        F.min("t").alias("first"),
+        F.max("t").alias("last"),
+    )
+    across = Window.partitionBy("host").orderBy("slice")
+    edge = F.when(F.col("first") - F.lag("last").over(across) > gap_seconds, 1).otherwise(0)
+    return (
+        per_slice.withColumn("_edge", edge)
+        .groupBy("host")
+        .agg(
+            F.sum("n").cast("bigint").alias("hits"),
+            (F.sum(F.col("breaks") + F.col("_edge")) + 1).cast("bigint").alias("visits"),
+        )
+    )
+
+
+SESSION_COUNTS_BY_HOST_SQL = f"""WITH {VALID_LOG_SQL},
+g AS (SELECT host, epoch(ts) - lag(epoch(ts)) OVER (PARTITION BY host ORDER BY ts) AS gap FROM valid)
+SELECT host, count(*) AS hits, CAST(1 + count(*) FILTER (WHERE gap > 1800) AS BIGINT) AS visits
+FROM g GROUP BY 1"""
