@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lograft.functions.records import whole_number
-from lograft.operators.relational import dedupe_greatest
+from lograft.operators.relational import join_left_default, join_unmatched, sum_count_by_key
 
 # ---------------------------------------------------------------- articles
 
@@ -105,9 +105,7 @@ def students_by_state(sizes_lines: DataFrame) -> DataFrame:
     rows = sizes_lines.where(_file_is(SIZES_FILE) & (F.size(tab) == 4)).select(
         F.get(tab, 2).alias("state"), whole_number(F.trim(F.get(tab, 3))).alias("students")
     )
-    return rows.groupBy("state").agg(
-        F.sum("students").alias("students"), F.count(F.lit(1)).alias("schools")
-    )
+    return sum_count_by_key(rows, "state", "students", total="students", count="schools")
 
 
 # ---------------------------------------------------------------- elements
@@ -126,16 +124,14 @@ def element_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def observations_with_names(lines: DataFrame, default: str = "n/a") -> DataFrame:
+    """Each observation with its element's name (one per id, the greatest),
+    ``default`` when the element has no name record."""
     names, obs = element_records(lines)
-    one = dedupe_greatest(names, "element_id", "name")
-    joined = obs.join(one, "element_id", "left")
-    return joined.select(
-        "obs_id", "element_id", F.coalesce("name", F.lit(default)).alias("name"), "colour"
-    )
+    joined = join_left_default(obs, names, "element_id", "name", default)
+    return joined.select("obs_id", "element_id", "name", "colour")
 
 
 def unmatched_observations(lines: DataFrame) -> DataFrame:
+    """Observations whose element_id appears in no name record."""
     names, obs = element_records(lines)
-    return obs.join(names.select("element_id").distinct(), "element_id", "left_anti").select(
-        "obs_id", "element_id", "colour"
-    )
+    return join_unmatched(obs, names, "element_id").select("obs_id", "element_id", "colour")

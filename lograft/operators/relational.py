@@ -70,7 +70,7 @@ def sum_of_odd_squares(
     if keep_empty:
         total = F.coalesce(F.sum(F.when(odd, _square(v))), F.lit(0))
         return df.groupBy(key).agg(total.cast("decimal(38,0)").alias(out))
-    return sum_of_squares(df.where(odd), key, value, out)
+    return sum_of_squares(keep_parity(df, value, odd=True), key, value, out)
 
 
 def sum_count_by_key(df: DataFrame, key: str, value: str, total: str, count: str) -> DataFrame:

@@ -74,3 +74,38 @@ def test_union_keeps_repeats(spark):
     a = spark.createDataFrame([("f", "x"), ("f", "x")], "file string, line string")
     b = spark.createDataFrame([("g", "x")], "file string, line string")
     assert X.union_line_sources(a, b).count() == 3
+
+
+def test_quoted_csv_and_text_table(spark):
+    root = _scratch()
+    with open(f"{root}/pay.csv", "w") as f:
+        # Made-up payroll rows for the test.
+        f.write('Name,Title,Pay\n"Doe, Jane", CLERK ,12\n"Roe, ""R""",  AIDE,7\n')
+    df = S.scan_csv(spark, f"{root}/pay.csv", "Name string, Title string, Pay int")
+    assert sorted(tuple(r) for r in df.collect()) == [("Doe, Jane", "CLERK", 12), ('Roe, "R"', "AIDE", 7)]
+    os.makedirs(f"{root}/logs/a")
+    with open(f"{root}/logs/a/x.log", "w") as f:
+        f.write("one\ntwo\n")
+    t = S.external_text_table(spark, "raw_text_lines", f"{root}/logs")
+    assert sorted(r.line for r in spark.sql("SELECT line FROM raw_text_lines").collect()) == ["one", "two"]
+    assert t.columns == ["file", "line"]
+
+
+def test_broadcast_only_below_the_bound(spark):
+    from lograft.session import broadcast_if_small, checkpointed, is_bounded
+
+    small = spark.range(10)
+    assert is_bounded(small, 10) and not is_bounded(small, 9)
+    big = spark.range(1000)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = []
+        for bound in (100, 10_000):
+            joined = spark.range(5).join(broadcast_if_small(big, max_rows=bound), "id")
+            assert joined.count() == 5
+            plans.append(joined._jdf.queryExecution().executedPlan().toString())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" not in plans[0] and "BroadcastHashJoin" in plans[1]
+    assert checkpointed(spark.range(3)).count() == 3
