@@ -6,11 +6,9 @@ A line is valid when it reads
 
 with host, identity and user free of spaces, a digit status, a size of digits
 or ``-``, quoted fields that may hold backslash-escaped quotes, and anything
-after the agent.  Parsing is one regular-expression pass per line: the pattern
-rewrites a matching line into its fields joined by a separator character,
-which ``split`` then cuts apart.  Lines that already contain the separator
-(corrupt records) take a slower per-field path, so every line is parsed
-exactly.
+after the agent.  Validity is one match of the whole pattern; the fields of
+a valid line are then cut out by position (see ``log_fields``), so a report
+pays only for the fields it uses.
 """
 
 from __future__ import annotations
@@ -49,31 +47,50 @@ LOG_FIELDS = (
     "rest",
 )
 
-# Separator used by the one-pass parse; a non-character that log text does not use.
-_SEP = "\uffff"
-_PACKED = _SEP + _SEP.join(f"${i}" for i in range(1, len(LOG_FIELDS) + 1))
-
 # Pattern of the log time as Spark's datetime parser reads it.
 TIME_FORMAT = "dd/MMM/yyyy:HH:mm:ss Z"
 
-
-def log_parts(line: Column) -> Column:
-    """Array of the ten captured fields (after a leading empty marker), or an
-    array of another length / NULL when the line is not a valid log line."""
-    fast = F.split(F.regexp_replace(line, F.lit(LOG_PATTERN), F.lit(_PACKED)), _SEP)
-    slow = F.when(
-        line.rlike(LOG_PATTERN),
-        F.array(F.lit(""), *[F.regexp_extract(line, LOG_PATTERN, i) for i in range(1, 11)]),
-    )
-    return F.when(F.instr(line, _SEP) == 0, fast).otherwise(slow)
-
-
-def parts_valid(parts: Column) -> Column:
-    return F.coalesce(F.size(parts) == len(LOG_FIELDS) + 1, F.lit(False))
-
-
-def part(parts: Column, name: str) -> Column:
-    return F.get(parts, LOG_FIELDS.index(name) + 1)
+# Body of a quoted field (escaped quotes allowed), up to its closing quote.
+_QUOTED_BODY = r'(?s)^((?:[^"\\]++|\\.)*+)"'
+
+# Characters in "dd/MMM/yyyy:HH:mm:ss +hhmm".
+_TIME_LEN = 26
+
+
+def is_log_line(line: Column) -> Column:
+    """True when the line has the combined log format (NULL lines: false)."""
+    return F.coalesce(line.rlike(LOG_PATTERN), F.lit(False))
+
+
+def log_fields(line: Column) -> dict[str, Column]:
+    """The fields of a line that ``is_log_line`` accepts, as expressions.
+
+    Host, identity and user hold no spaces, so they and the fixed-width time
+    sit at positions found with ``substring_index``; only the quoted request,
+    referrer and agent (which may hold escaped quotes) need a short anchored
+    pattern each, run on their own slice of the line.  Spark evaluates just the
+    fields a query uses, and shared pieces once per row."""
+    head = F.substring_index(line, " ", 3)
+    time_at = F.length(head) + 3
+    after_time = F.substr(line, time_at + (_TIME_LEN + 3))
+    request = F.regexp_extract(after_time, _QUOTED_BODY, 1)
+    after_request = F.substr(after_time, F.length(request) + 3)
+    status = F.substring_index(after_request, " ", 1)
+    size = F.substring_index(F.substring_index(after_request, " ", 2), " ", -1)
+    after_size = F.substr(after_request, F.length(status) + F.length(size) + 4)
+    referrer = F.regexp_extract(after_size, _QUOTED_BODY, 1)
+    after_referrer = F.substr(after_size, F.length(referrer) + 4)
+    return {
+        "host": F.substring_index(line, " ", 1),
+        "identity": F.substring_index(F.substring_index(line, " ", 2), " ", -1),
+        "user": F.substring_index(head, " ", -1),
+        "time_raw": F.substr(line, time_at, F.lit(_TIME_LEN)),
+        "request": request,
+        "status": status,
+        "size": size,
+        "referrer": referrer,
+        "agent": F.regexp_extract(after_referrer, _QUOTED_BODY, 1),
+    }
 
 
 def request_fields(request: Column) -> tuple[Column, Column, Column]:

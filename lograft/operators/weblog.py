@@ -48,27 +48,30 @@ def parse_access_log(lines: DataFrame, on_error: str = "null") -> DataFrame:
     if on_error not in ("null", "drop", "fail"):
         raise ValueError("on_error must be 'null', 'drop' or 'fail'")
     src = lines if "file" in lines.columns else lines.withColumn("file", F.lit(None).cast("string"))
-    # The parse sits in a one-element explode so that a later filter on
-    # is_valid cannot be pushed beneath it and re-run the regular expression.
-    packed = src.select("file", "line", F.explode(F.array(L.log_parts(F.col("line")))).alias("_parts"))
-    valid = L.parts_valid(F.col("_parts"))
-    packed = packed.withColumn("is_valid", valid)
+    line = F.col("line")
+    valid = L.is_log_line(line)
     if on_error == "drop":
-        packed = packed.where("is_valid")
+        src = src.where(valid)
     elif on_error == "fail":
-        packed = packed.where(
-            F.when(F.col("is_valid"), F.lit(True)).otherwise(
-                F.raise_error(F.concat(F.lit("unparsable access-log line: "), F.col("line")))
+        src = src.where(
+            F.when(valid, F.lit(True)).otherwise(
+                F.raise_error(F.concat(F.lit("unparsable access-log line: "), line))
             )
         )
+    # Fields are computed unconditionally (every step is safe on any text) so
+    # that pieces shared between fields are evaluated once per row; a second
+    # projection blanks them for invalid lines.
+    keep_invalid = on_error == "null"
+    flag = valid if keep_invalid else F.lit(True)
+    raw = src.select("file", "line", flag.alias("is_valid"), *[e.alias(n) for n, e in L.log_fields(line).items()])
 
     def field(name: str) -> Column:
-        return F.when(F.col("is_valid"), L.part(F.col("_parts"), name))
+        return F.when(F.col("is_valid"), F.col(name)) if keep_invalid else F.col(name)
 
     request = field("request")
     verb, url, protocol = L.request_fields(request)
     size = field("size")
-    return packed.select(
+    return raw.select(
         "file",
         field("host").alias("host"),
         field("identity").alias("identity"),

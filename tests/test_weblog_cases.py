@@ -95,6 +95,9 @@ def test_escaped_quotes_long_urls_and_separator_char(spark):
     assert got[2].url == "/￿"
 
 
-def test_parse_runs_the_pattern_once(spark, lines):
+def test_parse_runs_the_pattern_once_and_only_needed_fields(spark, lines):
     plan = W.hits_by_day(W.valid_log(lines))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("regexp_replace") == 1
+    assert plan.count("RLIKE") == 1
+    assert "regexp_extract" not in plan  # the day needs only the time field
+    full = W.parse_access_log(lines)._jdf.queryExecution().executedPlan().toString()
+    assert full.count("RLIKE") == 1
