@@ -77,9 +77,9 @@ def test_sqli_candidates_only_line_five(lines):
     assert [h.host for h in hits] == ["192.0.2.4"]
 
 
-def test_escaped_quotes_long_urls_and_separator_char(spark):
+def test_escaped_quotes_long_urls_and_odd_characters(spark):
     # Made-up lines: an escaped quote in the agent, a 30,000-character URL,
-    # and a request holding the parser's internal separator character.
+    # a request holding a Unicode non-character, and a corrupt record.
     long_url = "/wiki/" + "x" * 30000
     rows = [
         '1.2.3.4 - - [01/Mar/2012:10:00:02 -0800] "GET /a HTTP/1.0" 200 9 "-" "say \\"hi\\""',
