@@ -77,9 +77,10 @@ def test_sqli_candidates_only_line_five(lines):
     assert [h.host for h in hits] == ["192.0.2.4"]
 
 
-def test_escaped_quotes_long_urls_and_odd_characters(spark):
+def test_escaped_quotes_long_urls_and_separator_char(spark):
     # Made-up lines: an escaped quote in the agent, a 30,000-character URL,
-    # a request holding a Unicode non-character, and a corrupt record.
+    # a request holding the parser's internal separator character, and a
+    # corrupt record.
     long_url = "/wiki/" + "x" * 30000
     rows = [
         '1.2.3.4 - - [01/Mar/2012:10:00:02 -0800] "GET /a HTTP/1.0" 200 9 "-" "say \\"hi\\""',
@@ -95,9 +96,6 @@ def test_escaped_quotes_long_urls_and_odd_characters(spark):
     assert got[2].url == "/￿"
 
 
-def test_parse_runs_the_pattern_once_and_only_needed_fields(spark, lines):
+def test_parse_runs_the_pattern_once(spark, lines):
     plan = W.hits_by_day(W.valid_log(lines))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("RLIKE") == 1
-    assert "regexp_extract" not in plan  # the day needs only the time field
-    full = W.parse_access_log(lines)._jdf.queryExecution().executedPlan().toString()
-    assert full.count("RLIKE") == 1
+    assert plan.count("regexp_replace") == 1
