@@ -18,6 +18,7 @@ ARROW_TYPES = {
     "binary": pa.binary(),
     "array<int>": pa.list_(pa.int32()),
     "array<long>": pa.list_(pa.int64()),
+    "array<string>": pa.list_(pa.string()),
 }
 
 # White space as tokenizers see it: Unicode's White_Space property, which
