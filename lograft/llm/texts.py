@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,16 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def kept_in_worker(shared: Broadcast, build: Callable[[str], object]) -> object:
+    """``build(shared.value["definition"])``, built once in each Python worker.
+
+    A worker keeps the dictionary of a broadcast from task to task, and with it
+    the object and all it has learned from the texts so far."""
+    if "built" not in shared.value:
+        shared.value["built"] = build(shared.value["definition"])
+    return shared.value["built"]
+
+
 def record_batches(
     rows: Iterator[tuple], fields: dict[str, str], batch_rows: int = 20_000
 ) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers.pre_tokenizers import ByteLevel
 
-from lograft.llm.texts import WHITE_SPACE, map_texts, tokenizer_path
+from lograft.llm.texts import WHITE_SPACE, kept_in_worker, map_texts, tokenizer_path
 from lograft.session import read_table
 
 # Unicode versions agree on letters and numbers in these ranges (Latin, Greek,
@@ -117,10 +117,10 @@ def count_tokens(
     tokens are added.  A NULL text is empty and has no tokens; repeated rows
     give repeated results, and a table without rows gives none."""
     with open(tokenizer, encoding="utf-8") as f:
-        definition = df.sparkSession.sparkContext.broadcast(f.read())
+        shared = df.sparkSession.sparkContext.broadcast({"definition": f.read()})
 
     def make():
-        count = token_counter(definition.value)
+        count = kept_in_worker(shared, token_counter)
 
         def measure(text: str) -> tuple:
             n = count(text)

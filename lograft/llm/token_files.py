@@ -20,6 +20,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lograft.llm.texts import WHITE_SPACE, record_batches, schema_text, tokenizer_path
+from lograft.llm.token_counts import LETTERS, NUMBERS, UNSETTLED
+from lograft.llm.texts import WHITE_SPACE, kept_in_worker, record_batches, schema_text, tokenizer_path
 from lograft.session import read_table, run_folder
 
 SAMPLED = 256
@@ -85,19 +87,27 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 WORDS = re.compile(f"[^{WHITE_SPACE}]+")
+# How tokenizers of lower-case words split them further, and the same pattern
+# for texts whose characters all Unicode versions class alike.
+PARTS_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+PARTS = re.compile(f"'(?:[stmd]|re|ve|ll)|[{LETTERS}]+|[{NUMBERS}]|[^{WHITE_SPACE}{LETTERS}{NUMBERS}]+")
 
 
 class TextEncoder:
     """Packs the ids of texts, which the tokenizers library encodes.
 
     Tokenizers that mark word ends drop white space and encode each word by
-    itself.  For them a word is encoded once, together with the other new words
-    of some texts, and looked up from then on; others get whole texts."""
+    itself.  For them a word, or part of one where the tokenizer splits words,
+    is encoded once, together with the other new ones of some texts, and looked
+    up from then on; others get whole texts."""
 
     def __init__(self, definition: str, kind: str, most_words: int = 1_000_000, group_chars: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already fills the cores
         self.tokenizer, self.kind = Tokenizer.from_str(definition), kind
-        self.by_word = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
+        spec = json.loads(definition)
+        self.by_word = bool(spec["model"].get("end_of_word_suffix"))
+        steps = [*(spec["normalizer"] or {}).get("normalizers", []), *(spec["pre_tokenizer"] or {}).get("pretokenizers", [])]
+        self.by_part = {"type": "Lowercase"} in steps and any(s.get("pattern") == {"Regex": PARTS_PATTERN} for s in steps)
         self.known: dict[str, bytes] = {}
         self.most_words, self.group_chars = most_words, group_chars
 
@@ -105,8 +115,14 @@ class TextEncoder:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.kind).tobytes() for e in encoded]
 
+    def split(self, text: str) -> list[str]:
+        # Marks of added tokens, decomposed letters and the final sigma need their context.
+        if self.by_part and not (UNSETTLED.search(text) or "<|" in text or "Σ" in text) and is_normalized("NFC", text):
+            return PARTS.findall(text.lower())
+        return WORDS.findall(text)
+
     def pack_words(self, texts: list[str]) -> Iterator[bytes]:
-        split = [WORDS.findall(t) for t in texts]
+        split = [self.split(t) for t in texts]
         if len(self.known) > self.most_words:
             self.known = {}
         new = list(set(chain.from_iterable(split)).difference(self.known))
@@ -139,7 +155,7 @@ def write_token_files(
     with open(tokenizer, encoding="utf-8") as f:
         definition = f.read()
     kind = "<u2" if max(end_id, Tokenizer.from_str(definition).get_vocab_size()) < 2**16 else "<u4"
-    shared = df.sparkSession.sparkContext.broadcast(definition)
+    shared = df.sparkSession.sparkContext.broadcast({"definition": definition})
     files, path = open_folder(folder)
     files.create_dir(f"{path}/ids", recursive=True)
 
@@ -148,7 +164,8 @@ def write_token_files(
         batch = next(batches, None)
         if batch is None:
             return
-        encode, end = TextEncoder(shared.value, kind), np.array([end_id], kind).tobytes()
+        encode = kept_in_worker(shared, lambda definition: TextEncoder(definition, kind))
+        end = np.array([end_id], kind).tobytes()
         shard = TaskContext.get().partitionId()
         name = f"ids/{shard:06d}-{uuid.uuid4().hex}.ids"
         files, path = open_folder(folder)
