@@ -54,7 +54,7 @@ def expand_with_udtf(
     spark = df.sparkSession
     tag = uuid.uuid4().hex[:12]
     fn_name, view = f"expand_{tag}", f"rows_{tag}"
-    table_fn = F.udtf(generator, returnType=return_type)
+    table_fn = F.udtf(generator, returnType=return_type, useArrow=True)
     spark.udtf.register(fn_name, table_fn)
     df.createOrReplaceTempView(view)
     kept = ", ".join(f"r.`{c}`" for c in keep)

@@ -130,7 +130,7 @@ def locate(
             "left",
         )
         hits.append(F.col(f"_b{length}"))
-    winner = F.coalesce(*hits) if hits else F.lit(None)
+    winner = F.coalesce(*hits) if hits else F.lit(None).cast("struct<network:string,geoname_id:bigint,country:string>")
     out = out.withColumn("_win", winner)
     drop = ["_ip", *[f"_k{n}" for n in lengths], *[f"_b{n}" for n in lengths]]
     return out.drop(*drop).select(

@@ -23,14 +23,9 @@ def article_months(lines: DataFrame) -> DataFrame:
     )
 
 
-def records_by_month(lines: DataFrame) -> DataFrame:
-    """month, n over well-formed dump lines."""
-    return (
-        article_months(lines)
-        .where(~F.col("bad"))
-        .groupBy("month")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+def records_by_month(months: DataFrame) -> DataFrame:
+    """month, n over the well-formed lines of ``article_months``."""
+    return months.where(~F.col("bad")).groupBy("month").agg(F.count(F.lit(1)).alias("n"))
 
 
 # ----------------------------------------------------------------- rosters

@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lograft.functions.logline import MONTHS
-from lograft.session import read_table, run_folder
-from lograft.sources.text import spread_lines
+from lograft.session import path_exists, read_table, run_folder
+from lograft.sources.text import scan_with_filename, spread_lines
 
 __all__ = ["table", "run_folder", "VALID_LOG_SQL", "PARSED_LOG_SQL", "ACCESS_LOG_RE"]
 
@@ -18,8 +18,14 @@ LINE_TABLES = ("access_log", "book_lines", "payroll_lines", "article_lines", "ro
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    df = read_table(spark, base_dir, name)
-    return spread_lines(df) if name in LINE_TABLES else df
+    """The table ``name`` under ``base_dir``.  A line table may also be a folder
+    ``{base_dir}/{name}`` of plain or gzip text files, at any depth."""
+    if name not in LINE_TABLES:
+        return read_table(spark, base_dir, name)
+    folder = f"{base_dir.rstrip('/')}/{name}"
+    if not path_exists(spark, f"{folder}.parquet") and path_exists(spark, folder):
+        return spread_lines(scan_with_filename(spark, folder, recursive=True))
+    return spread_lines(read_table(spark, base_dir, name))
 
 
 # The combined-log pattern in RE2 syntax (no possessive quantifiers).

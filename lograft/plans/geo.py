@@ -5,7 +5,7 @@ Tables: ``access_log``, ``ip_blocks``, ``geo_locations``, ``ip_country``."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lograft.functions import logline as L
@@ -13,7 +13,7 @@ from lograft.operators import geo as G
 from lograft.operators import weblog as W
 from lograft.operators.relational import top_k
 from lograft.plans.common import VALID_LOG_SQL, run_folder, table
-from lograft.sources.tables import read_keyed_json, read_tsv, sink_keyed_json, sink_single_file
+from lograft.sources.tables import read_keyed_json, save_report, sink_keyed_json, stage_table
 
 
 def _valid(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -28,21 +28,16 @@ def _locations(spark: SparkSession, base_dir: str) -> DataFrame:
     return table(spark, base_dir, "geo_locations")
 
 
-_PREPARED: dict[tuple[str, str], DataFrame] = {}
-
+def _locate(df: DataFrame, spark: SparkSession, base_dir: str) -> DataFrame:
+    return G.locate(df, _blocks(spark, base_dir), _locations(spark, base_dir))
 
-def _prepared_blocks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The keyed block table of ``base_dir``, prepared once per application:
-    the block and location lists are fixed dimensions."""
-    key = (spark.sparkContext.applicationId, base_dir)
-    if key not in _PREPARED:
-        path = f"{run_folder(spark, 'block_keys')}/table"
-        _PREPARED[key] = G.prepare_blocks(_blocks(spark, base_dir), _locations(spark, base_dir), path)
-    return _PREPARED[key]
 
-
-def _locate(df: DataFrame, spark: SparkSession, base_dir: str) -> DataFrame:
-    return G.locate(df, prepared=_prepared_blocks(spark, base_dir))
+def _per_country(log: DataFrame, spark: SparkSession, base_dir: str, **counts: Column) -> DataFrame:
+    """Sums per country (NULL included) of aggregates taken per host first, so
+    that each host is located once however many hits it has."""
+    per_host = log.groupBy("host").agg(*[c.alias(n) for n, c in counts.items()])
+    sums = [F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(n) for n in counts]
+    return _locate(per_host, spark, base_dir).groupBy("country").agg(*sums)
 
 
 def _countries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,12 +139,9 @@ SELECT v.host, v.ts, v.url, hb.country FROM valid v LEFT JOIN host_block hb ON v
 def hits_by_country_cidr(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid hits per country located through address blocks, written as a
     report in descending country order."""
-    hits = _valid(spark, base_dir).select("host")
-    located = _locate(hits, spark, base_dir)
-    counts = located.where(F.col("country").isNotNull()).groupBy("country").agg(F.count(F.lit(1)).alias("hits"))
-    path = f"{run_folder(spark, 'hits_by_country_cidr')}/report"
-    sink_single_file(counts, path, F.col("country").desc())
-    return read_tsv(spark, path, "country string, hits bigint").orderBy(F.col("country").desc())
+    counts = _per_country(_valid(spark, base_dir), spark, base_dir, hits=F.count("*"))
+    located = counts.where(F.col("country").isNotNull())
+    return save_report(located, run_folder(spark, "hits_by_country_cidr"), F.col("country").desc())
 
 
 HITS_BY_COUNTRY_CIDR_SQL = f"""WITH {VALID_LOG_SQL}, {BLOCKS_SQL.strip()}, {HOST_BLOCK_SQL.strip()}
@@ -159,11 +151,8 @@ WHERE hb.country IS NOT NULL GROUP BY 1 ORDER BY 1 DESC"""
 
 def bot_share_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per located country (NULL included): hits and bot hits."""
-    hits = _valid(spark, base_dir).select("host", L.is_bot(F.col("agent")).alias("bot"))
-    located = _locate(hits, spark, base_dir)
-    return located.groupBy("country").agg(
-        F.count(F.lit(1)).alias("hits"), F.count_if(F.col("bot")).alias("bot_hits")
-    )
+    bots = F.count_if(L.is_bot(F.col("agent")))
+    return _per_country(_valid(spark, base_dir), spark, base_dir, hits=F.count("*"), bot_hits=bots)
 
 
 BOT_SHARE_BY_COUNTRY_SQL = f"""WITH {VALID_LOG_SQL}, {BLOCKS_SQL.strip()}, {HOST_BLOCK_SQL.strip()}
@@ -175,11 +164,9 @@ def attack_sources_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """Countries of SQL-injection-like requests: distinct sources and hits."""
     from lograft.operators.forensics import sqli_candidates
 
-    attacks = sqli_candidates(table(spark, base_dir, "access_log")).select("host")
-    located = _locate(attacks, spark, base_dir)
-    return located.groupBy("country").agg(
-        F.count_distinct("host").alias("sources"), F.count(F.lit(1)).alias("hits")
-    )
+    attacks = sqli_candidates(table(spark, base_dir, "access_log"))
+    # One row per host goes into the sums, so the hosts are distinct.
+    return _per_country(attacks, spark, base_dir, sources=F.max(F.lit(1)), hits=F.count("*"))
 
 
 ATTACK_SOURCES_BY_COUNTRY_SQL = f"""WITH {VALID_LOG_SQL}, {BLOCKS_SQL.strip()}, {HOST_BLOCK_SQL.strip()}
@@ -246,10 +233,7 @@ def _page_country_counts(spark: SparkSession, base_dir: str, page: str) -> DataF
 
 def page_hits_by_country(spark: SparkSession, base_dir: str, page: str = "Main_Page") -> DataFrame:
     """Hits on ``page`` per listed country, written in country order."""
-    counts = _page_country_counts(spark, base_dir, page)
-    path = f"{run_folder(spark, 'page_hits_by_country')}/report"
-    sink_single_file(counts, path, "country")
-    return read_tsv(spark, path, "country string, hits bigint").orderBy("country")
+    return save_report(_page_country_counts(spark, base_dir, page), run_folder(spark, "page_hits_by_country"), "country")
 
 
 PAGE_HITS_BY_COUNTRY_SQL = f"""WITH {VALID_LOG_SQL}, {COUNTRY_LIST_SQL.strip()}
@@ -259,9 +243,9 @@ WHERE v.wikipage = 'Main_Page' GROUP BY 1 ORDER BY 1"""
 
 def top_countries_for_page(spark: SparkSession, base_dir: str, page: str = "Main_Page", k: int = 10) -> DataFrame:
     """The ``k`` countries with most hits on ``page``, written as keyed JSON lines."""
-    best = top_k(_page_country_counts(spark, base_dir, page), "hits", "country", k)
-    path = f"{run_folder(spark, 'top_countries_for_page')}/report"
-    sink_keyed_json(best.coalesce(1).sortWithinPartitions("rank"), path, F.col("country"), ["hits"])
+    run = run_folder(spark, "top_countries_for_page")
+    best = stage_table(top_k(_page_country_counts(spark, base_dir, page), "hits", "country", k), f"{run}/table")
+    sink_keyed_json(best.coalesce(1).sortWithinPartitions("rank"), f"{run}/report", F.col("country"), ["hits"])
     return best
 
 
@@ -293,11 +277,7 @@ WHERE v.wikipage = 'Main_Page' ORDER BY v.ts, c.country, v.line LIMIT 50"""
 def bytes_by_country_cidr(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hits and bytes served per country located through address blocks
     (NULL country for hosts no block locates); '-' sizes add nothing."""
-    hits = _valid(spark, base_dir).select("host", "size")
-    located = _locate(hits, spark, base_dir)
-    return located.groupBy("country").agg(
-        F.count(F.lit(1)).alias("hits"), F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("bytes")
-    )
+    return _per_country(_valid(spark, base_dir), spark, base_dir, hits=F.count("*"), bytes=F.sum("size"))
 
 
 BYTES_BY_COUNTRY_CIDR_SQL = f"""WITH {VALID_LOG_SQL}, {BLOCKS_SQL.strip()}, {HOST_BLOCK_SQL.strip()}

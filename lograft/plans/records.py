@@ -3,13 +3,13 @@ element observations and labelled readings."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lograft.operators import records as R
 from lograft.operators import relational as Rel
 from lograft.plans.common import run_folder, table
-from lograft.sources.tables import read_tsv, sink_single_file, stage_table
+from lograft.sources.tables import save_report, stage_table
 
 # ---------------------------------------------------------------- articles
 
@@ -18,12 +18,13 @@ def articles_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Articles per creation month, written as one report in month order; the
     number of bad records is written next to it."""
     lines = table(spark, base_dir, "article_lines")
-    months = R.article_months(lines)
+    bad = Observation()
+    months = R.article_months(lines).observe(bad, F.count_if("bad").alias("bad_records"))
     run = run_folder(spark, "articles_by_month")
-    stage_table(months.agg(F.count_if("bad").alias("bad_records")), f"{run}/bad_records")
-    counts = months.where(~F.col("bad")).groupBy("month").agg(F.count(F.lit(1)).alias("n"))
-    sink_single_file(counts, f"{run}/report", "month")
-    return read_tsv(spark, f"{run}/report", "month string, n bigint").orderBy("month")
+    report = save_report(R.records_by_month(months), run, "month")
+    # Counted on the way of the same pass over the lines.
+    stage_table(spark.createDataFrame([(bad.get["bad_records"],)], "bad_records bigint"), f"{run}/bad_records")
+    return report
 
 
 ARTICLES_BY_MONTH_SQL = """WITH f AS (SELECT string_split(line, '\t') AS f FROM article_lines)

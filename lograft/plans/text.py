@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lograft.operators import text as T
 from lograft.plans.common import run_folder, table
-from lograft.sources.tables import read_tsv, sink_single_file
+from lograft.sources.tables import save_report
 from lograft.sources.text import union_line_sources as union_sources
 
 # Stop words of the frequent-word report, and its threshold.
@@ -59,9 +59,7 @@ def top_words_delimiters(spark: SparkSession, base_dir: str) -> DataFrame:
     """The twenty most frequent delimiter-separated tokens, case kept,
     written as one tab-separated file ordered by count."""
     best = T.top_words(_books(spark, base_dir), "delimiters", 20, keep_empty=False)
-    path = f"{run_folder(spark, 'top_words_delimiters')}/report"
-    sink_single_file(best, path, "rank")
-    return read_tsv(spark, path, "rank int, word string, n bigint")
+    return save_report(best, run_folder(spark, "top_words_delimiters"), "rank")
 
 
 TOP_WORDS_DELIMITERS_SQL = _top_sql(

@@ -14,7 +14,7 @@ from lograft.functions import logline as L
 from lograft.operators import weblog as W
 from lograft.operators.relational import top_k
 from lograft.plans.common import PARSED_LOG_SQL, VALID_LOG_SQL, run_folder, table
-from lograft.sources.tables import external_parquet_table, read_tsv, sink_single_file, stage_table
+from lograft.sources.tables import external_parquet_table, save_report, stage_table
 
 
 def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ SELECT file, host, identity, "user", time_raw, request, verb, url, protocol,
 def enriched_access_log(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid lines with both clocks, wiki page, bot and OS flags, staged as a
     Parquet table for later reports."""
-    enriched = W.enrich(W.with_time_columns(_valid(spark, base_dir)))
+    enriched = W.enrich(_valid(spark, base_dir))
     return stage_table(enriched, f"{run_folder(spark, 'enriched_access_log')}/table")
 
 
@@ -88,9 +88,7 @@ UNION ALL SELECT 'no_url', count(*) FILTER (WHERE is_valid AND verb IS NULL) FRO
 def daily_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hits per local day, written as one tab-separated file ordered by date."""
     counts = W.hits_by_day(_valid(spark, base_dir), clock="local")
-    path = f"{run_folder(spark, 'daily_hits')}/report"
-    sink_single_file(counts, path, "date")
-    return read_tsv(spark, path, "date date, hits bigint")
+    return save_report(counts, run_folder(spark, "daily_hits"), "date")
 
 
 DAILY_HITS_SQL = f"""WITH {VALID_LOG_SQL}
@@ -154,9 +152,7 @@ FROM c ORDER BY hits DESC, wikipage DESC LIMIT 20"""
 def top_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     """The twenty most requested raw URLs, written as one ordered TSV file."""
     best = top_k(W.url_hits(_valid(spark, base_dir)), "hits", "url", 20)
-    path = f"{run_folder(spark, 'top_urls')}/report"
-    sink_single_file(best, path, "rank")
-    return read_tsv(spark, path, "rank int, url string, hits bigint")
+    return save_report(best, run_folder(spark, "top_urls"), "rank")
 
 
 TOP_URLS_SQL = f"""WITH {VALID_LOG_SQL},
@@ -298,9 +294,9 @@ HITS_BY_LOCAL_HOUR_SQL = f"""WITH {VALID_LOG_SQL}
 SELECT CAST(substr(time_raw, 13, 2) AS INTEGER) AS hour, count(*) AS hits FROM valid GROUP BY 1"""
 
 
-def error_share_by_page(spark: SparkSession, base_dir: str, min_hits: int = 20) -> DataFrame:
-    """Per wiki page with at least ``min_hits`` hits: hits, client (4xx) and
-    server (5xx) errors and their share, to find broken pages."""
+def error_share_by_page(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per wiki page: hits, client (4xx) and server (5xx) errors and their
+    share, to find broken pages, which are often rarely visited."""
     log = W.with_page_and_agent(_valid(spark, base_dir)).where(F.col("wikipage").isNotNull())
     agg = log.groupBy("wikipage").agg(
         F.count(F.lit(1)).alias("hits"),
@@ -308,7 +304,7 @@ def error_share_by_page(spark: SparkSession, base_dir: str, min_hits: int = 20)
         F.count_if(F.col("status").between(500, 599)).alias("server_errors"),
     )
     share = ((F.col("client_errors") + F.col("server_errors")) / F.col("hits")).alias("error_share")
-    return agg.where(F.col("hits") >= min_hits).select("wikipage", "hits", "client_errors", "server_errors", share)
+    return agg.select("wikipage", "hits", "client_errors", "server_errors", share)
 
 
 ERROR_SHARE_BY_PAGE_SQL = f"""WITH {VALID_LOG_SQL},
@@ -317,7 +313,7 @@ a AS (SELECT wikipage, count(*) AS hits,
              count(*) FILTER (WHERE status BETWEEN 500 AND 599) AS server_errors
       FROM valid WHERE wikipage IS NOT NULL GROUP BY 1)
 SELECT wikipage, hits, client_errors, server_errors, (client_errors + server_errors) / hits AS error_share
-FROM a WHERE hits >= 20"""
+FROM a"""
 
 
 def session_counts_by_host(

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,6 +44,18 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists.  Any other trouble with it, such as a missing
+    permission, is raised when it is read."""
+    try:
+        spark.read.format("text").load(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
     """Cuts the lineage of ``df`` by writing it to the shared checkpoint folder."""
     sc = df.sparkSession.sparkContext

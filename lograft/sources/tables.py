@@ -13,13 +13,24 @@ from pyspark.sql.types import StructType
 
 # ----------------------------------------------------------------- writers
 
-# Tab-separated text; NULL is written as \N so that it stays apart from ''.
-_TSV = {"sep": "\t", "header": "false", "nullValue": "\\N"}
+# Characters that would end a field or line are written as a backslash and a
+# letter, and a backslash as two, so NULL can be \\N and every text reads back.
+_ESCAPES = {"\t": "\\t", "\n": "\\n", "\r": "\\r"}
+
+
+def _tsv_lines(df: DataFrame) -> DataFrame:
+    def field(name: str) -> Column:
+        text = F.replace(F.col(f"`{name}`").cast("string"), F.lit("\\"), F.lit("\\\\"))
+        for char, shown in _ESCAPES.items():
+            text = F.replace(text, F.lit(char), F.lit(shown))
+        return F.coalesce(text, F.lit("\\N"))
+
+    return df.select(F.concat_ws("\t", *[field(c) for c in df.columns]).alias("value"))
 
 
 def sink_tsv(df: DataFrame, path: str) -> None:
     """Replaces ``path`` with tab-separated part files, one per partition."""
-    df.write.mode("overwrite").options(**_TSV).csv(path)
+    _tsv_lines(df).write.mode("overwrite").text(path)
 
 
 def sink_single_file(df: DataFrame, path: str, *order: Column | str) -> None:
@@ -30,12 +41,35 @@ def sink_single_file(df: DataFrame, path: str, *order: Column | str) -> None:
     one = df.coalesce(1)
     if order:
         one = one.sortWithinPartitions(*order)
-    one.write.mode("overwrite").options(**_TSV).csv(path)
+    sink_tsv(one, path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Reads tab-separated files written by the sinks above."""
-    return spark.read.schema(schema).options(**_TSV).csv(path)
+    fields = spark.createDataFrame([], schema).schema.fields
+    raw = F.split(F.col("value"), "\t", -1)
+
+    def text(i: int) -> Column:
+        def plain(piece: Column) -> Column:
+            for char, shown in _ESCAPES.items():
+                piece = F.replace(piece, F.lit(shown), F.lit(char))
+            return piece
+
+        # Between escaped backslashes every backslash begins another escape.
+        unescaped = F.array_join(F.transform(F.split(F.get(raw, i), r"\\\\", -1), plain), "\\")
+        return F.when(F.get(raw, i) != "\\N", unescaped)
+
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select(*[text(i).cast(f.dataType).alias(f.name) for i, f in enumerate(fields)])
+
+
+def save_report(df: DataFrame, folder: str, *order: Column | str) -> DataFrame:
+    """Computes a small report once, keeps it as a table under ``folder`` and
+    writes it beside that as one tab-separated file in ``order``.  Returns the
+    rows of the table in that order."""
+    staged = stage_table(df, f"{folder}/table")
+    sink_single_file(staged, f"{folder}/report", *order)
+    return staged.orderBy(*order)
 
 
 def to_keyed_json(key: Column, values: Sequence[Column]) -> Column:
@@ -67,12 +101,13 @@ def read_keyed_json(spark: SparkSession, path: str) -> DataFrame:
 
 def stage_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrites a Parquet staging table at ``path`` and returns a DataFrame
-    reading it, so later reports start from the typed table, not the raw text."""
+    reading it, so later reports start from the typed table, not the raw text.
+    It is read with the schema of ``df``, which a table without rows lacks."""
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*[F.col(f"`{c}`") for c in df.columns])
 
 
 # ----------------------------------------------------------------- readers
@@ -98,13 +133,20 @@ def external_parquet_table(spark: SparkSession, name: str, location: str) -> Dat
 
 
 def sql_over(df: DataFrame, name: str, query: str, cache: bool = True) -> DataFrame:
-    """Caches ``df`` (optionally), registers it as ``name`` and runs ``query``."""
+    """Caches ``df`` (optionally), registers it as ``name`` and runs ``query``.
+    ``release_view`` ends the caching."""
     if cache:
         df = df.cache()
     df.createOrReplaceTempView(name)
     return df.sparkSession.sql(query)
 
 
+def release_view(spark: SparkSession, name: str) -> None:
+    """Frees the memory of a table cached by ``sql_over`` and drops its name."""
+    spark.catalog.uncacheTable(name)
+    spark.catalog.dropTempView(name)
+
+
 def scan_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType | str, header: bool = True) -> DataFrame:
     """Quoted CSV with an explicit schema; string fields are trimmed."""
     df = spark.read.schema(schema).option("header", str(header).lower()).option("escape", '"').csv(paths)
@@ -121,11 +163,13 @@ def scan_delimited(spark: SparkSession, paths: str | Sequence[str], sep: str, sc
 def regex_table(lines: DataFrame, pattern: str, names: Sequence[str], types: Sequence[str] | None = None) -> DataFrame:
     """Capture groups of ``pattern`` as named, typed columns; a line that does
     not match gives NULLs (its ``line`` is kept)."""
-    matched = F.col("line").rlike(pattern)
+    # Groups are joined by a character that no text holds, so that the pattern
+    # runs once per line; a line that doesn't match comes back as it was.
+    mark = "\uffff"
+    joined = F.regexp_replace("line", f"(?s)^.*?(?:{pattern}).*$", mark + mark.join(f"${i}" for i in range(1, len(names) + 1)))
+    packed = lines.select("line", F.explode(F.array(F.split(joined, mark))).alias("_parts"))
     cols = []
     for i, name in enumerate(names, start=1):
-        value = F.regexp_extract(F.col("line"), pattern, i)
-        if types and types[i - 1] != "string":
-            value = value.try_cast(types[i - 1])
-        cols.append(F.when(matched, value).alias(name))
-    return lines.select(*cols, "line")
+        value = F.get("_parts", i)
+        cols.append((value.try_cast(types[i - 1]) if types else value).alias(name))
+    return packed.select(*cols, "line")

@@ -20,6 +20,12 @@ from lograft.streaming import sinks
 # --------------------------------------------------------------- log ingest
 
 INGEST_COLUMNS = ("file", "host", "ts", "local_date", "request", "url", "status", "size", "referrer", "agent")
+INGEST_SCHEMA = (
+    "file string, host string, ts timestamp, request string, url string, status int, size bigint, "
+    "referrer string, agent string, line string, kind string, local_date date"
+)
+# Files that a load writes for one kind and date at most.
+FILES_PER_DATE = 4
 
 
 def typed_log_rows(lines: DataFrame) -> DataFrame:
@@ -46,9 +52,14 @@ def typed_log_rows(lines: DataFrame) -> DataFrame:
 def start_log_ingest(lines: DataFrame, table_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Loads arriving log lines into ``table_root``, partitioned by kind and
     local date.  One parse per line; valid rows and quarantined lines go to
-    the same exactly-once file sink."""
+    the same exactly-once file sink.
+
+    Rows of a date meet in a few tasks before the write, so the number of
+    files follows the dates loaded and not dates times tasks."""
+    share = F.pmod(F.xxhash64("file", "host", "ts", "request", "line"), F.lit(FILES_PER_DATE))
     writer = (
         typed_log_rows(lines)
+        .repartition("kind", "local_date", share)
         .writeStream.format("parquet")
         .outputMode("append")
         .partitionBy("kind", "local_date")
@@ -60,13 +71,13 @@ def start_log_ingest(lines: DataFrame, table_root: str, checkpoint: str, availab
 
 def ingested_log(spark: SparkSession, table_root: str) -> DataFrame:
     """The typed log table (committed files only, via the sink's log)."""
-    df = spark.read.parquet(table_root)
+    df = spark.read.schema(INGEST_SCHEMA).parquet(table_root)
     return df.where(F.col("kind") == "valid").select(*INGEST_COLUMNS)
 
 
 def quarantined_lines(spark: SparkSession, table_root: str) -> DataFrame:
     """The invalid lines of every load, with their file."""
-    df = spark.read.parquet(table_root)
+    df = spark.read.schema(INGEST_SCHEMA).parquet(table_root)
     return df.where(F.col("kind") == "quarantine").select("file", "line")
 
 

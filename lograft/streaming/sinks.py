@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lograft.session import path_exists
+
 
 def write_running_aggregate(
     agg: DataFrame, table_path: str, checkpoint: str, available_now: bool = True
@@ -42,10 +44,9 @@ def read_running_aggregate(
     spark: SparkSession, table_path: str, keys: Sequence[str], schema: str
 ) -> DataFrame:
     """The current value of every key: its row from the latest batch."""
-    try:
-        df = spark.read.schema(f"{schema}, batch_id bigint").parquet(table_path)
-    except Exception:  # no batch written yet
+    if not path_exists(spark, table_path):  # no batch written yet
         return spark.createDataFrame([], schema)
+    df = spark.read.schema(f"{schema}, batch_id bigint").parquet(table_path)
     values = [c for c in df.columns if c not in keys and c != "batch_id"]
     latest = df.groupBy(*keys).agg(
         F.max_by(F.struct(*values), "batch_id").alias("_v")
@@ -70,7 +71,7 @@ def versioned_merge(
 
 def read_latest_version(spark: SparkSession, table_path: str, checkpoint: str, schema: str) -> DataFrame:
     """The newest version committed by the stream (read from its commit log)."""
-    commits = spark.read.format("text").load(f"{checkpoint}/commits") if _exists(spark, f"{checkpoint}/commits") else None
+    commits = spark.read.format("text").load(f"{checkpoint}/commits") if path_exists(spark, f"{checkpoint}/commits") else None
     last = None
     if commits is not None:
         ids = commits.select(F.input_file_name().alias("f")).distinct().collect()
@@ -79,11 +80,3 @@ def read_latest_version(spark: SparkSession, table_path: str, checkpoint: str, s
     if last is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(f"{table_path}/version={last}")
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.format("text").load(path).limit(1).count()
-        return True
-    except Exception:
-        return False

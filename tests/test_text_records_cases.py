@@ -139,7 +139,7 @@ def test_roster_cogroup(spark):
 def test_article_months(spark):
     lines = ["1\tA\t2008-05-28T07:42:08Z\t10", "2\tB\t20080528\t5", "3\tC\t\t1", "4"]
     df = spark.createDataFrame([("a.tsv", x) for x in lines], "file string, line string")
-    assert {r.month: r.n for r in R.records_by_month(df).collect()} == {"2008-05": 1, "20080528": 1, "": 1}
+    assert {r.month: r.n for r in R.records_by_month(R.article_months(df)).collect()} == {"2008-05": 1, "20080528": 1, "": 1}
 
 
 def test_filter_tokens_whole_match_and_stop_words(spark):

@@ -14,9 +14,9 @@ from lograft.operators import weblog as W
 # Made-up log lines for the test; line 1 ends in a space as real logs do.
 LINES = [
     '192.0.2.1 - - [31/Dec/2012:17:00:00 -0800] "GET /wiki/Main_Page HTTP/1.1" 200 512 "-" "Mozilla/5.0 (Windows NT 6.1)" ',
-    '192.0.2.2 - ann [01/Mar/2012:09:30:00 +0200] "GET /a.html HTTP/1.1" 401 - "" "Linux Mac DemoBot"',
+    '198.51.100.77 site7 - [01/Mar/2012:06:45:12 +0530] "POST /cart/add HTTP/2" 503 - "" "robotic fetch; MacOS, linux"',
     '192.0.2.3 - - [01/Mar/2012:10:00:00 -0800] "-" 408 0 "-" "-"',
-    '2001:db8::1 - - [01/Mar/2012:10:00:01 -0800] "GET /w/index.php?title=Special:Log&x=1 HTTP/1.1" 304 7 "-" "feedbot/2"',
+    'fe80::42 - - [01/Mar/2012:23:10:44 +0000] "HEAD /x/index.php?title=Hilfe:Index&action=raw HTTP/1.1" 304 7 "https://ref.example/" "IndexBot"',
     '192.0.2.4 - - [01/Mar/2012:10:00:02 -0800] "GET /q?id=1+union+select+a+from+t HTTP/1.0" 200 9 "-" "DemoSpider"',
     "not a log line",
 ]
@@ -34,9 +34,9 @@ def test_fields_and_flags(lines):
     assert (r1.date, r1.utc_month, r1.size, r1.wikipage, r1.bot, r1.os) == (
         dt.date(2012, 12, 31), "2013-01", 512, "Main_Page", False, "windows")
     assert r1.datetime == "2012-12-31T17:00:00-08:00" and r1.time == "17:00:00"
-    assert (r2.user, r2.referrer, r2.size, r2.wikipage, r2.bot, r2.os) == ("ann", "", None, None, True, "mac")
+    assert (r2.identity, r2.referrer, r2.size, r2.wikipage, r2.bot, r2.os) == ("site7", "", None, None, True, "mac")
     assert (r3.url, r3.verb, r3.protocol, r3.size, r3.os) == ("", None, None, 0, "")
-    assert (r4.host, r4.wikipage, r4.bot, r4.status) == ("2001:db8::1", "Special:Log", True, 304)
+    assert (r4.host, r4.wikipage, r4.bot, r4.status) == ("fe80::42", "Hilfe:Index", True, 304)
     assert r5.wikipage is None and r5.bot is False
     assert r6.is_valid is False and r6.host is None and r6.date is None and r6.file == "f.log"
 
