@@ -7,10 +7,10 @@ Spark.  All three keep data in Arrow batches between the JVM and Python.
 * ``derive_with_udf``  - a vectorised pandas UDF adds one column.
 * ``expand_with_udtf`` - a Python table function turns each row into zero or
                          more rows (joined laterally to its input row).
-* ``reduce_groups``    - a fold per key, optionally in order, in two levels:
-                         the caller's ``fold`` runs per (key, bucket), and
-                         ``merge`` combines the bucket results per key, so no
-                         task has to hold a whole hot key.
+* ``reduce_groups``    - a fold per key, optionally in order and in two levels:
+                         the caller's ``fold`` runs per stretch of a key's rows
+                         and ``merge`` combines the results per key, so no task
+                         has to hold a whole hot key.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ import uuid
 from collections.abc import Callable, Sequence
 
 import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext, cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -111,53 +111,32 @@ def reduce_groups(
     fold: Callable[[pd.DataFrame], pd.DataFrame],
     schema: StructType | str,
     order_by: Sequence[str] = (),
-    bucket: Column | None = None,
     merge: Callable[[pd.DataFrame], pd.DataFrame] | None = None,
-    partitions: int | None = None,
 ) -> DataFrame:
     """Folds each key's rows with ``fold`` (one group's pandas frame in; a
     frame of ``schema`` out, or a dict for one row), rows sorted by ``order_by``.
 
-    Rows are hash-partitioned by key, sorted within partitions, and handed to
+    Rows are partitioned by key, sorted within partitions, and handed to
     Python in Arrow batches holding many whole groups, so the cost per group
     is one pandas call, not one Spark round trip.
 
-    With ``bucket``, the fold runs per (key, bucket) and ``merge`` receives one
-    key's fold results sorted by bucket and returns the final row(s).  Choose
-    the bucket so that one bucket of the hottest key fits a task; for a
-    time-ordered fold, a time slice."""
-    keys = list(keys)
-    order = list(order_by)
-    text = _schema_text(schema)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    if bucket is None:
-        clustered = df.repartition(n, *keys).sortWithinPartitions(*keys, *order)
-        return clustered.mapInPandas(
-            lambda it: _fold_each(_complete_groups(it, keys), keys, fold), text
-        )
+    With ``merge``, partitions are ranges of key and order that hold about as
+    many rows each, so the rows of a busy key, however they are spread over
+    time, fall to several tasks.  ``fold`` then sees one stretch of a key at a
+    time, and ``merge`` gets the results of a key's stretches in order and
+    returns the final row(s)."""
+    keys, order, text = list(keys), list(order_by), _schema_text(schema)
+
+    def folded(rows: DataFrame, sort: list[str], by: list[str], fn: Callable, schema_text: str) -> DataFrame:
+        return rows.sortWithinPartitions(*sort).mapInPandas(lambda it: _fold_each(_complete_groups(it, by), by, fn), schema_text)
+
     if merge is None:
-        raise ValueError("a bucketed fold needs a merge function")
-    level_keys = keys + ["_bucket"]
-
-    def fold_bucket(pdf: pd.DataFrame):
-        out = fold(pdf.drop(columns=["_bucket"]))
-        if isinstance(out, dict):
-            return {**out, "_bucket": pdf["_bucket"].iloc[0]}
-        return out.assign(_bucket=pdf["_bucket"].iloc[0])
-
-    partial = (
-        df.withColumn("_bucket", bucket.cast("bigint"))
-        .repartition(n, *level_keys)
-        .sortWithinPartitions(*level_keys, *order)
-        .mapInPandas(lambda it: _fold_each(_complete_groups(it, level_keys), level_keys, fold_bucket), f"{text}, _bucket bigint")
-    )
-
-    def merge_key(pdf: pd.DataFrame) -> pd.DataFrame:
-        return merge(pdf.drop(columns=["_bucket"]))
-
-    return (
-        partial.repartition(n, *keys)
-        .sortWithinPartitions(*keys, "_bucket")
-        .mapInPandas(lambda it: _fold_each(_complete_groups(it, keys), keys, merge_key), text)
-    )
+        return folded(df.repartition(*keys), keys + order, keys, fold, text)
+
+    def fold_stretch(pdf: pd.DataFrame):
+        stretch = TaskContext.get().partitionId()
+        out = fold(pdf)
+        return {**out, "_stretch": stretch} if isinstance(out, dict) else out.assign(_stretch=stretch)
+
+    partial = folded(df.repartitionByRange(*keys, *order), keys + order, keys, fold_stretch, f"{text}, _stretch int")
+    return folded(partial.repartition(*keys), [*keys, "_stretch"], keys, lambda pdf: merge(pdf.drop(columns=["_stretch"])), text)

@@ -138,14 +138,68 @@ def enrich(log: DataFrame) -> DataFrame:
 
 def hits_by_day(log: DataFrame, clock: str = "local") -> DataFrame:
     """Hits per calendar day of valid lines: ``local`` is the date written in
-    the line, ``utc`` the UTC date of the instant."""
+    the line, ``utc`` the UTC date of the instant.  Lines with a date that
+    doesn't exist, such as 31 February, belong to no day and are left out."""
     if clock == "local":
         day = L.local_date(F.col("time_raw"))
     elif clock == "utc":
         day = L.utc_date(L.instant(F.col("time_raw")))
     else:
         raise ValueError("clock must be 'local' or 'utc'")
-    return log.groupBy(day.alias("date")).agg(F.count(F.lit(1)).alias("hits"))
+    return log.groupBy(day.alias("date")).agg(F.count(F.lit(1)).alias("hits")).where(F.col("date").isNotNull())
+
+
+def visits(log: DataFrame, gap_seconds: int = 1800) -> DataFrame:
+    """host, start_ts, end_ts, hits, pages, entry_page, exit_page: the hits of
+    each host grouped into visits, a new one starting more than ``gap_seconds``
+    after the hit before.  Lines without an existing date and time are left
+    out; of page hits at one instant, the least counts as entry and the
+    greatest as exit, in byte order.
+
+    No visit ends within a slice of time as long as the gap, so hits are summed
+    per host and slice first, and only these sums of a host meet, however many
+    hits it has."""
+    page = L.wikipage(F.col("url"))
+    hits = log.select("host", F.unix_seconds(L.instant(F.col("time_raw"))).alias("t"), page.alias("page")).where("t is not null")
+    view = F.when(F.col("page").isNotNull(), F.struct("t", "page"))
+    slices = hits.groupBy("host", F.floor(F.col("t") / gap_seconds).alias("slice")).agg(
+        F.min("t").alias("first"),
+        F.max("t").alias("last"),
+        F.count("*").alias("hits"),
+        F.count("page").alias("pages"),
+        F.min(view).alias("entry"),
+        F.max(view).alias("exit"),
+    )
+    in_time = Window.partitionBy("host").orderBy("slice")
+    same = F.coalesce(F.col("first") - F.lag("last").over(in_time) <= gap_seconds, F.lit(False))
+    numbered = slices.withColumn("new", (~same).cast("int")).withColumn("visit", F.sum("new").over(in_time))
+    return (
+        numbered.groupBy("host", "visit")
+        .agg(
+            F.timestamp_seconds(F.min("first")).alias("start_ts"),
+            F.timestamp_seconds(F.max("last")).alias("end_ts"),
+            F.sum("hits").alias("hits"),
+            F.sum("pages").alias("pages"),
+            F.min("entry")["page"].alias("entry_page"),
+            F.max("exit")["page"].alias("exit_page"),
+        )
+        .drop("visit")
+    )
+
+
+def clickstream(log: DataFrame, site: str) -> DataFrame:
+    """source, from_page, page, hits: how readers reached each wiki page.  The
+    source is ``internal`` for referrers on ``site``, with the page they name;
+    ``none`` for an empty referrer or '-'; else ``external``."""
+    referrer = F.col("referrer")
+    inside = F.lower(referrer).startswith(f"http://{site}/".lower()) | F.lower(referrer).startswith(f"https://{site}/".lower())
+    source = F.when(referrer.isin("", "-"), "none").when(inside, "internal").otherwise("external")
+    steps = log.select(
+        source.alias("source"),
+        F.when(inside, L.wikipage(referrer)).alias("from_page"),
+        L.wikipage(F.col("url")).alias("page"),
+    )
+    return steps.where(F.col("page").isNotNull()).groupBy("source", "from_page", "page").agg(F.count("*").alias("hits"))
 
 
 def exclude_url_text(log: DataFrame, text: str) -> DataFrame:
@@ -277,6 +331,8 @@ __all__ = [
     "with_page_and_agent",
     "enrich",
     "hits_by_day",
+    "visits",
+    "clickstream",
     "exclude_url_text",
     "page_hits",
     "in_local_year",

@@ -124,33 +124,17 @@ def _merge_visits(pdf: pd.DataFrame) -> dict:
     }
 
 
-def reduce_groups(spark: SparkSession, base_dir: str, rows_per_slice: int = 200_000) -> DataFrame:
+def reduce_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per host, an ordered fold over its hits: count, first and last instant
     and the longest quiet gap.
 
-    The (host, second) table is staged once; its busiest host and time span
-    set the slice width so that a slice of the busiest host holds about
-    ``rows_per_slice`` rows.  The fold runs per host and slice, and the slices
-    are merged in order, so a crawler's hits never meet in one task."""
-    run = run_folder(spark, "reduce_groups")
+    The (host, second) table is staged once, since dealing it out by ranges
+    looks at it twice."""
     hits = W.valid_log(table(spark, base_dir, "access_log")).select(
         "host", F.unix_seconds(L.instant(F.col("time_raw"))).alias("t")
     ).where(F.col("t").isNotNull())
-    staged = stage_table(hits, f"{run}/hits")
-    stats = staged.groupBy("host").agg(
-        F.count(F.lit(1)).alias("n"), F.min("t").alias("lo"), F.max("t").alias("hi")
-    ).agg(F.max("n").alias("n"), F.min("lo").alias("lo"), F.max("hi").alias("hi")).first()
-    span = max(1, (stats["hi"] or 0) - (stats["lo"] or 0) + 1)
-    width = max(60, span * rows_per_slice // max(1, stats["n"] or 1))
-    folded = C.reduce_groups(
-        staged,
-        ["host"],
-        _fold_visits,
-        VISIT_SCHEMA,
-        order_by=["t"],
-        bucket=F.floor(F.col("t") / width),
-        merge=_merge_visits,
-    )
+    staged = stage_table(hits, f"{run_folder(spark, 'reduce_groups')}/hits")
+    folded = C.reduce_groups(staged, ["host"], _fold_visits, VISIT_SCHEMA, order_by=["t"], merge=_merge_visits)
     return folded.select(
         "host",
         "hits",

@@ -7,7 +7,7 @@ The ``*_SQL`` constants state each report in SQL over the same tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lograft.functions import logline as L
@@ -316,39 +316,61 @@ SELECT wikipage, hits, client_errors, server_errors, (client_errors + server_err
 FROM a"""
 
 
-def session_counts_by_host(
-    spark: SparkSession, base_dir: str, gap_seconds: int = 1800, slice_seconds: int = 3600
-) -> DataFrame:
-    """Per host: hits and visits, a visit ending after ``gap_seconds`` without
-    a hit.
-
-    Gaps are found with a window inside each (host, time slice), so a busy
-    host is spread over its slices; a second window over each host's slice
-    rows adds the gaps that fall between slices."""
-    t = F.unix_seconds(L.instant(F.col("time_raw")))
-    hits = _valid(spark, base_dir).select("host", t.alias("t")).where(F.col("t").isNotNull())
-    hits = hits.withColumn("slice", F.floor(F.col("t") / slice_seconds))
-    in_slice = Window.partitionBy("host", "slice").orderBy("t")
-    gaps = hits.withColumn("_gap", F.col("t") - F.lag("t").over(in_slice))
-    per_slice = gaps.groupBy("host", "slice").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("_gap") > gap_seconds).alias("breaks"),
-        F.min("t").alias("first"),
-        F.max("t").alias("last"),
-    )
-    across = Window.partitionBy("host").orderBy("slice")
-    edge = F.when(F.col("first") - F.lag("last").over(across) > gap_seconds, 1).otherwise(0)
-    return (
-        per_slice.withColumn("_edge", edge)
-        .groupBy("host")
-        .agg(
-            F.sum("n").cast("bigint").alias("hits"),
-            (F.sum(F.col("breaks") + F.col("_edge")) + 1).cast("bigint").alias("visits"),
-        )
-    )
+def visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each host's visits with their length, pages viewed, entry and exit page;
+    staged as a table for visit reports."""
+    return stage_table(W.visits(_valid(spark, base_dir)), f"{run_folder(spark, 'visits')}/table")
+
+
+VISITS_CTE_SQL = f"""{VALID_LOG_SQL},
+gaps AS (SELECT host, ts, wikipage,
+                CASE WHEN epoch(ts) - epoch(lag(ts) OVER (PARTITION BY host ORDER BY ts)) <= 1800 THEN 0 ELSE 1 END AS new
+         FROM valid WHERE ts IS NOT NULL),
+numbered AS (SELECT *, sum(new) OVER (PARTITION BY host ORDER BY ts ROWS UNBOUNDED PRECEDING) AS visit FROM gaps),
+visits AS (SELECT host, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS hits, count(wikipage) AS pages,
+                  min({{'t': ts, 'p': wikipage}}) FILTER (WHERE wikipage IS NOT NULL) AS entry,
+                  max({{'t': ts, 'p': wikipage}}) FILTER (WHERE wikipage IS NOT NULL) AS exit
+           FROM numbered GROUP BY host, visit)"""
+
+VISITS_SQL = f"""WITH {VISITS_CTE_SQL}
+SELECT host, start_ts, end_ts, hits, pages, entry.p AS entry_page, exit.p AS exit_page FROM visits"""
+
+
+def session_counts_by_host(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per host: hits and visits, a visit ending after 30 minutes without a hit."""
+    return W.visits(_valid(spark, base_dir)).groupBy("host").agg(F.sum("hits").alias("hits"), F.count("*").alias("visits"))
+
+
+SESSION_COUNTS_BY_HOST_SQL = f"""WITH {VISITS_CTE_SQL}
+SELECT host, CAST(sum(hits) AS BIGINT) AS hits, count(*) AS visits FROM visits GROUP BY 1"""
+
+
+def pages_per_visit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many visits viewed no wiki page, one, two and so on, to see how
+    deeply visitors read."""
+    return W.visits(_valid(spark, base_dir)).groupBy("pages").agg(F.count("*").alias("visits"))
+
+
+PAGES_PER_VISIT_SQL = f"""WITH {VISITS_CTE_SQL}
+SELECT pages, count(*) AS visits FROM visits GROUP BY 1"""
+
+
+def clickstream(spark: SparkSession, base_dir: str, site: str = "wiki.example.org") -> DataFrame:
+    """How readers reach each wiki page: from which other page of ``site``, from
+    another site or directly, to see which links are used."""
+    return W.clickstream(_valid(spark, base_dir), site)
 
 
-SESSION_COUNTS_BY_HOST_SQL = f"""WITH {VALID_LOG_SQL},
-g AS (SELECT host, epoch(ts) - lag(epoch(ts)) OVER (PARTITION BY host ORDER BY ts) AS gap FROM valid)
-SELECT host, count(*) AS hits, CAST(1 + count(*) FILTER (WHERE gap > 1800) AS BIGINT) AS visits
-FROM g GROUP BY 1"""
+CLICKSTREAM_SQL = f"""WITH {VALID_LOG_SQL},
+s AS (SELECT wikipage AS page, referrer,
+             CASE WHEN referrer IN ('', '-') THEN 'none'
+                  WHEN regexp_matches(referrer, '^https?://wiki[.]example[.]org/', 'i') THEN 'internal' ELSE 'external' END AS source
+      FROM valid WHERE wikipage IS NOT NULL)
+SELECT source,
+       CASE WHEN source <> 'internal' THEN NULL
+            WHEN strpos(referrer, 'index.php?title=') > 0
+              THEN split_part(split_part(substr(referrer, strpos(referrer, 'index.php?title=') + 16), '&', 1), ' ', 1)
+            WHEN strpos(referrer, '/wiki/') > 0
+              THEN split_part(split_part(substr(referrer, strpos(referrer, '/wiki/') + 6), '&', 1), ' ', 1) END AS from_page,
+       page, count(*) AS hits
+FROM s GROUP BY ALL"""

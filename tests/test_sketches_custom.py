@@ -68,15 +68,12 @@ def test_expand_with_udtf_pairs(spark):
     assert got == [("f", 0, "a", "b"), ("f", 1, "b", "c")]
 
 
-def test_bucketed_fold_equals_plain_fold(spark):
+def test_fold_in_stretches_equals_plain_fold(spark):
     # Made-up visits: one hot host with many rows and a few light hosts.
     rows = [("hot", t) for t in range(0, 50_000, 7)] + [("a", 5), ("a", 100), ("b", 42), (None, 9)]
     df = spark.createDataFrame(rows, "host string, t bigint")
     plain = C.reduce_groups(df, ["host"], plans._fold_visits, plans.VISIT_SCHEMA, order_by=["t"])
-    sliced = C.reduce_groups(
-        df, ["host"], plans._fold_visits, plans.VISIT_SCHEMA, order_by=["t"],
-        bucket=F.floor(F.col("t") / 1000), merge=plans._merge_visits,
-    )
+    sliced = C.reduce_groups(df, ["host"], plans._fold_visits, plans.VISIT_SCHEMA, order_by=["t"], merge=plans._merge_visits)
     key = lambda r: repr(r)
     assert sorted(map(tuple, plain.collect()), key=key) == sorted(map(tuple, sliced.collect()), key=key)
     hot = [r for r in sliced.collect() if r.host == "hot"][0]
@@ -87,3 +84,20 @@ def test_fold_can_return_frames(spark):
     df = spark.createDataFrame([("k", 1), ("k", 2), ("j", 3)], "key string, v bigint")
     out = C.reduce_groups(df, ["key"], lambda g: pd.DataFrame({"key": [g["key"].iat[0]] * len(g), "v": g["v"].cumsum()}), "key string, v bigint", order_by=["v"])
     assert sorted(tuple(r) for r in out.collect()) == [("j", 3), ("k", 1), ("k", 3)]
+
+
+def test_a_burst_of_one_host_falls_to_several_tasks(spark):
+    # Made-up hits: nearly all from one host, within a minute.
+    rows = [("hot", i % 60) for i in range(6000)] + [("a", 5_000_000), ("b", -5_000_000)]
+    df = spark.createDataFrame(rows, "host string, t bigint")
+    count = lambda g: {"host": g["host"].iat[0], "n": len(g), "most": len(g)}
+    merge = lambda g: {"host": g["host"].iat[0], "n": int(g["n"].sum()), "most": int(g["n"].max())}
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")  # else so few rows end in one task again
+    try:
+        folded = C.reduce_groups(df, ["host"], count, "host string, n bigint, most bigint", ["t"], merge)
+        got = {r.host: r for r in folded.collect()}
+    finally:
+        spark.conf.unset(setting)
+    assert (got["hot"].n, got["a"].n, got["b"].n) == (6000, 1, 1)
+    assert got["hot"].most < 3000
