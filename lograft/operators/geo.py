@@ -18,7 +18,7 @@ expanded over the lengths, joined with a shuffle and reduced with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lograft.functions import ipv4
@@ -74,10 +74,9 @@ def _block_countries(blocks: DataFrame, locations: DataFrame) -> DataFrame:
         "network",
         "geoname_id",
     )
-    # Two spellings of one network would give one (prefix_len, key) twice; keep one.
-    one = keyed.groupBy("prefix_len", "key").agg(
-        F.max_by(F.struct("network", "geoname_id"), "network").alias("b")
-    )
+    # Of several blocks with the same addresses the greatest location id decides.
+    rank = F.struct(F.col("geoname_id").isNotNull(), "geoname_id", "network")
+    one = keyed.groupBy("prefix_len", "key").agg(F.max_by(F.struct("network", "geoname_id"), rank).alias("b"))
     return one.select("prefix_len", "key", "b.network", "b.geoname_id").join(
         F.broadcast(loc) if is_bounded(loc) else loc, "geoname_id", "left"
     )
@@ -234,3 +233,45 @@ def join_ip_range(
         F.col("_start"), F.col("_end")
     )
     return probe.join(by_bucket, cond, how).drop("_ip", "_bucket", "_start", "_end")
+
+
+def country_ranges(blocks: DataFrame, locations: DataFrame) -> DataFrame:
+    """ip_start, ip_end, country: nested blocks flattened into the longest runs
+    of consecutive addresses with one country.  Addresses without a country
+    are in no range, and ranges never overlap.
+
+    Between the points where any block begins or ends, all addresses have the
+    same narrowest block, so one address of each stretch is located.  Stretches
+    are cut at every 2^24 addresses to spread the work, and joined again."""
+    parsed = parse_blocks(blocks)
+    cuts = _range_starts(parsed).distinct()
+    in_order = Window.partitionBy(F.shiftright("ip_start", 24)).orderBy("ip_start")
+    last = F.coalesce(F.lead("ip_start").over(in_order), F.shiftleft(F.shiftright("ip_start", 24) + 1, 24)) - 1
+    stretches = cuts.select("ip_start", last.alias("ip_end"), ipv4.long_to_ipv4(F.col("ip_start")).alias("host"))
+    located = locate(stretches, blocks, locations).where(F.col("country").isNotNull()).select("ip_start", "ip_end", "country")
+    same = Window.partitionBy("country").orderBy("ip_start")
+    joined = located.withColumn("new", F.coalesce(F.lag("ip_end").over(same) + 1 != F.col("ip_start"), F.lit(True)).cast("int"))
+    return (
+        joined.withColumn("run", F.sum("new").over(same))
+        .groupBy("country", "run")
+        .agg(F.min("ip_start").alias("ip_start"), F.max("ip_end").alias("ip_end"))
+        .select("ip_start", "ip_end", "country")
+    )
+
+
+def _range_starts(parsed: DataFrame) -> DataFrame:
+    """Every address at which a block begins, or the addresses after one do."""
+    edges = parsed.select(F.explode(F.array("ip_start", F.col("ip_end") + 1)).alias("ip_start")).where(F.col("ip_start") < 2**32)
+    wide = parsed.sparkSession.range(256).select(F.shiftleft("id", 24).alias("ip_start"))
+    return edges.union(wide)
+
+
+def range_traffic(log: DataFrame, ranges: DataFrame) -> DataFrame:
+    """``ranges`` with the distinct ``addresses`` and ``hits`` of the log hosts
+    in each, 0 without traffic."""
+    ip = ipv4.ipv4_to_long(F.col("host"))
+    per_address = log.groupBy(ip.alias("ip")).agg(F.count("*").alias("hits")).where(F.col("ip").isNotNull())
+    hosts = per_address.select(ipv4.long_to_ipv4(F.col("ip")).alias("host"), "hits")
+    placed = join_ip_range(hosts, ranges.withColumn("range", F.col("ip_start")).select("ip_start", "ip_end", "range"), how="inner")
+    sums = placed.groupBy(F.col("range").alias("ip_start")).agg(F.count("*").alias("addresses"), F.sum("hits").alias("hits"))
+    return ranges.join(sums, "ip_start", "left").na.fill(0, ["addresses", "hits"])

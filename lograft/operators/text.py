@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lograft.functions.tokens import tokens, whitespace_count
 from lograft.operators.relational import top_k
+from lograft.sources.tables import stage_table
 
 
 def tokenize(lines: DataFrame, mode: str, lower: bool = False) -> DataFrame:
@@ -72,3 +73,17 @@ def text_stats(lines: DataFrame) -> DataFrame:
         F.coalesce(F.sum(whitespace_count(F.col("line"))), F.lit(0)).cast("bigint").alias("words"),
         F.coalesce(F.sum(F.octet_length("line")), F.lit(0)).cast("bigint").alias("chars"),
     )
+
+
+def distinctive_words(lines: DataFrame, folder: str) -> DataFrame:
+    """file, word, n, volumes, weight: how much each lower-cased word sets its
+    file apart, as its count times the logarithm of files per file that has it.
+
+    The counts are kept as a table under ``folder``, since they are used for
+    the files per word and for the number of files as well."""
+    words = lines.select("file", F.explode(tokens(F.lower("line"), "letters")).alias("word")).where(F.col("word") != "")
+    counts = stage_table(words.groupBy("file", "word").agg(F.count("*").alias("n")), f"{folder}/counts")
+    files = counts.select("file").distinct().count()
+    spread = counts.groupBy("word").agg(F.count("*").alias("volumes"))
+    weight = F.col("n") * F.log(F.lit(files) / F.col("volumes"))
+    return counts.join(spread, "word").select("file", "word", "n", "volumes", weight.alias("weight"))

@@ -283,3 +283,11 @@ def bytes_by_country_cidr(spark: SparkSession, base_dir: str) -> DataFrame:
 BYTES_BY_COUNTRY_CIDR_SQL = f"""WITH {VALID_LOG_SQL}, {BLOCKS_SQL.strip()}, {HOST_BLOCK_SQL.strip()}
 SELECT hb.country, count(*) AS hits, CAST(coalesce(sum(v.size), 0) AS BIGINT) AS bytes
 FROM valid v LEFT JOIN host_block hb ON v.host = hb.host GROUP BY 1"""
+
+
+def country_range_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Address blocks flattened into country ranges that don't overlap, each
+    with the addresses and hits it sends, for range lookups and blocking rules."""
+    ranges = G.country_ranges(_blocks(spark, base_dir), _locations(spark, base_dir))
+    staged = stage_table(ranges, f"{run_folder(spark, 'country_range_traffic')}/ranges")
+    return G.range_traffic(_valid(spark, base_dir), staged).select("ip_start", "ip_end", "country", "addresses", "hits")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lograft.operators import text as T
 from lograft.plans.common import run_folder, table
-from lograft.sources.tables import save_report
+from lograft.sources.tables import save_report, sink_tsv, stage_table
 from lograft.sources.text import union_line_sources as union_sources
 
 # Stop words of the frequent-word report, and its threshold.
@@ -129,3 +129,21 @@ def union_line_sources(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 UNION_LINE_SOURCES_SQL = """SELECT file, line FROM book_lines UNION ALL SELECT file, line FROM article_lines"""
+
+
+def distinctive_words_by_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words weighed by how much they set each book apart, for keywords and
+    search; written as tab-separated part files."""
+    run = run_folder(spark, "distinctive_words_by_volume")
+    weighed = stage_table(T.distinctive_words(_books(spark, base_dir), run), f"{run}/table")
+    sink_tsv(weighed, f"{run}/report")
+    return weighed
+
+
+DISTINCTIVE_WORDS_BY_VOLUME_SQL = """WITH w AS (
+  SELECT file, regexp_replace(p, '[^\\p{L}]', '', 'g') AS word
+  FROM (SELECT file, unnest(string_split(lower(line), ' ')) AS p FROM book_lines)),
+c AS (SELECT file, word, count(*) AS n FROM w WHERE word <> '' GROUP BY 1, 2),
+v AS (SELECT word, count(*) AS volumes FROM c GROUP BY 1)
+SELECT file, c.word, n, volumes, n * ln((SELECT count(DISTINCT file) FROM c) / volumes) AS weight
+FROM c JOIN v ON c.word = v.word"""

@@ -374,3 +374,23 @@ SELECT source,
               THEN split_part(split_part(substr(referrer, strpos(referrer, '/wiki/') + 6), '&', 1), ' ', 1) END AS from_page,
        page, count(*) AS hits
 FROM s GROUP BY ALL"""
+
+
+def article_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wiki articles matched with the hits on their pages, to find articles
+    nobody reads and requested pages that have no article."""
+    fields = F.split(F.col("line"), "\t", -1)
+    titled = table(spark, base_dir, "article_lines").where(F.size(fields) >= 2)
+    articles = titled.groupBy(F.get(fields, 1).alias("page")).agg(F.count_distinct(F.get(fields, 0)).alias("articles"))
+    viewed = _valid(spark, base_dir).select(L.wikipage(F.col("url")).alias("page"), "host").where(F.col("page").isNotNull())
+    per_host = viewed.groupBy("page", "host").agg(F.count("*").alias("hits"))
+    traffic = per_host.groupBy("page").agg(F.sum("hits").alias("hits"), F.count("*").alias("hosts"))
+    return articles.join(traffic, "page", "full").na.fill(0, ["articles", "hits", "hosts"])
+
+
+ARTICLE_TRAFFIC_SQL = f"""WITH {VALID_LOG_SQL},
+a AS (SELECT string_split(line, '\t')[2] AS page, count(DISTINCT string_split(line, '\t')[1]) AS articles
+      FROM article_lines WHERE len(string_split(line, '\t')) >= 2 GROUP BY 1),
+t AS (SELECT wikipage AS page, count(*) AS hits, count(DISTINCT host) AS hosts FROM valid WHERE wikipage IS NOT NULL GROUP BY 1)
+SELECT coalesce(a.page, t.page) AS page, coalesce(articles, 0) AS articles, coalesce(hits, 0) AS hits, coalesce(hosts, 0) AS hosts
+FROM a FULL JOIN t ON a.page = t.page"""

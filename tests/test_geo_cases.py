@@ -95,3 +95,26 @@ def test_country_list_keeps_greatest(spark):
     rows = [("1.1.1.1", "B"), ("1.1.1.1", "A"), ("1.1.1.1", None), ("2.2.2.2", None), ("3.3.3.3 ", "C")]
     got = {r.ipaddr: r.country for r in G.country_list(spark.createDataFrame(rows, "ipaddr string, country string")).collect()}
     assert got == {"1.1.1.1": "B", "3.3.3.3 ": "C"}
+
+
+def test_country_ranges_agree_with_locating_every_edge(spark):
+    # Made-up blocks: nested, touching, equal, without a country, and the whole range's end.
+    nets = [("10.0.0.0/8", 1), ("10.1.0.0/16", 2), ("10.1.2.0/24", None), ("11.0.0.0/8", 1), ("12.0.0.0/9", 1), ("12.0.0.0/9", 2)]
+    nets += [("12.128.0.0/9", 2), ("13.0.0.0/30", 42), ("255.0.0.0/8", 3), ("64.0.0.0/4", 1)]
+    blocks = spark.createDataFrame(nets, "network string, geoname_id bigint")
+    loc = spark.createDataFrame(LOCATIONS, "geoname_id bigint, country_name string")
+    ranges = sorted(tuple(r) for r in G.country_ranges(blocks, loc).collect())
+    quad = lambda ip: ".".join(str(ip >> s & 255) for s in (24, 16, 8, 0))
+    assert [(quad(a), quad(b), c) for a, b, c in ranges] == [
+        ("10.0.0.0", "10.0.255.255", "Aland"),
+        ("10.1.0.0", "10.1.1.255", "Bland"),
+        ("10.1.3.0", "10.1.255.255", "Bland"),
+        ("10.2.0.0", "11.255.255.255", "Aland"),
+        ("12.0.0.0", "12.255.255.255", "Bland"),
+        ("64.0.0.0", "79.255.255.255", "Aland"),
+        ("255.0.0.0", "255.255.255.255", ""),
+    ]
+    log = spark.createDataFrame([("10.1.0.9",), ("10.1.0.9",), ("010.1.0.09",), ("10.1.1.9",), ("10.1.2.9",), ("name",)], "host string")
+    got = {r.ip_start: (r.addresses, r.hits) for r in G.range_traffic(log, G.country_ranges(blocks, loc)).collect()}
+    assert got.pop((10 << 24) + (1 << 16)) == (2, 4)
+    assert len(got) == 6 and set(got.values()) == {(0, 0)}

@@ -18,7 +18,7 @@ def test_log_scans_read_only_the_line_column(spark, sf_small):
 
 
 def test_per_metric_top_k_limits_before_the_shuffle(spark, sf_small):
-    plan = _plan(payroll.top_pay_by_metric(spark, sf_small))
+    plan = _plan(payroll.P.top_pay_by_metric(payroll._records(spark, sf_small)))
     assert plan.count("WindowGroupLimit") >= 2
 
 
