@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lograft.functions import ipv4
-from lograft.session import DEFAULT_BROADCAST_ROWS, is_bounded, run_folder
+from lograft.session import DEFAULT_BROADCAST_BYTES, is_small, run_folder
 from lograft.sources.tables import stage_table
 
 
@@ -58,7 +58,7 @@ def blocks_with_countries(blocks: DataFrame, locations: DataFrame) -> DataFrame:
     loc = locations.select("geoname_id", F.col("country_name").alias("country"))
     return (
         blocks.where(F.col("geoname_id").isNotNull())
-        .join(F.broadcast(loc) if is_bounded(loc) else loc, "geoname_id")
+        .join(loc, "geoname_id")
         .select("network", "geoname_id", "country")
     )
 
@@ -77,9 +77,7 @@ def _block_countries(blocks: DataFrame, locations: DataFrame) -> DataFrame:
     # Of several blocks with the same addresses the greatest location id decides.
     rank = F.struct(F.col("geoname_id").isNotNull(), "geoname_id", "network")
     one = keyed.groupBy("prefix_len", "key").agg(F.max_by(F.struct("network", "geoname_id"), rank).alias("b"))
-    return one.select("prefix_len", "key", "b.network", "b.geoname_id").join(
-        F.broadcast(loc) if is_bounded(loc) else loc, "geoname_id", "left"
-    )
+    return one.select("prefix_len", "key", "b.network", "b.geoname_id").join(loc, "geoname_id", "left")
 
 
 def prepare_blocks(blocks: DataFrame, locations: DataFrame, path: str) -> DataFrame:
@@ -94,7 +92,7 @@ def locate(
     blocks: DataFrame | None = None,
     locations: DataFrame | None = None,
     host_col: str = "host",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     prepared: DataFrame | None = None,
 ) -> DataFrame:
     """Adds ``network``, ``geoname_id``, ``country`` and ``located`` to each row
@@ -110,7 +108,7 @@ def locate(
         # Write the keyed dimension once to the shared folder; the size check
         # and every probe then read that small Parquet table.
         table = prepare_blocks(blocks, locations, f"{run_folder(df.sparkSession, 'block_keys')}/table")
-    if not is_bounded(table, max_broadcast_rows):
+    if not is_small(table, max_broadcast_bytes):
         return _locate_by_address_map(df, table, host_col)
     lengths = sorted(
         (r[0] for r in table.select("prefix_len").distinct().collect()), reverse=True
@@ -186,16 +184,12 @@ def country_list(ip_country: DataFrame) -> DataFrame:
     )
 
 
-def join_country(
-    log: DataFrame, countries: DataFrame, how: str = "inner", max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS
-) -> DataFrame:
+def join_country(log: DataFrame, countries: DataFrame, how: str = "inner") -> DataFrame:
     """Joins log rows to the one-row-per-address country list by exact host.
 
-    The list is broadcast when its size is within the bound; otherwise the join
-    shuffles and adaptive execution splits the partitions of hot hosts."""
+    Spark broadcasts a small list; for a large one it shuffles, and adaptive
+    execution splits the partitions of hot hosts."""
     side = countries.withColumnRenamed("ipaddr", "_ipaddr")
-    if is_bounded(side, max_broadcast_rows):
-        side = F.broadcast(side)
     cond = F.col("host") == F.col("_ipaddr")
     if how == "left_anti":
         return log.join(side, cond, "left_anti")
@@ -208,7 +202,7 @@ def join_ip_range(
     host_col: str = "host",
     bucket_bits: int = 16,
     how: str = "left",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Range join of addresses to non-overlapping ``[ip_start, ip_end]`` ranges
     (any other columns of ``ranges`` are carried along).
@@ -226,7 +220,7 @@ def join_ip_range(
         F.col("ip_end").alias("_end"),
         *extra,
     )
-    if is_bounded(by_bucket, max_broadcast_rows):
+    if is_small(by_bucket, max_broadcast_bytes):
         by_bucket = F.broadcast(by_bucket)
     probe = df.withColumn("_ip", ipv4.ipv4_to_long(F.col(host_col)))
     cond = (F.shiftright(F.col("_ip"), shift) == F.col("_bucket")) & F.col("_ip").between(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lograft.functions.records import whole_number
-from lograft.operators.relational import join_left_default, join_unmatched, sum_count_by_key
+from lograft.operators.relational import join_left_default, join_unmatched, split_mixed_records, sum_count_by_key
 
 # ---------------------------------------------------------------- articles
 
@@ -46,13 +46,12 @@ def split_roster_records(lines: DataFrame) -> DataFrame:
     tab = F.split(F.col("line"), "\t", -1)
     in_csv = _file_is(SCHOOLS_FILE)
     in_tsv = _file_is(SIZES_FILE)
-    kind = (
-        F.when(in_csv & (F.size(comma) == 4) & (F.get(comma, 0) == "Schools"), "schools")
-        .when(in_csv & (F.size(comma) == 4) & (F.get(comma, 0) == "Names"), "names")
-        .when(in_tsv & (F.size(tab) == 4) & F.get(tab, 0).rlike(r"^\d+$"), "sizes")
-        .otherwise("reject")
-    )
-    return lines.select("file", "line", kind.alias("kind"))
+    rules = {
+        "schools": in_csv & (F.size(comma) == 4) & (F.get(comma, 0) == "Schools"),
+        "names": in_csv & (F.size(comma) == 4) & (F.get(comma, 0) == "Names"),
+        "sizes": in_tsv & (F.size(tab) == 4) & F.get(tab, 0).rlike(r"^\d+$"),
+    }
+    return split_mixed_records(lines, rules)[0].select("file", "line", "kind")
 
 
 def roster_tables(lines: DataFrame) -> dict[str, DataFrame]:

@@ -21,24 +21,6 @@ def top_k(df: DataFrame, measure: str, key: str, k: int, rank_col: str = "rank")
     return ranked.select(rank_col, *[c for c in df.columns])
 
 
-def order_report(df: DataFrame, *order: Column | str) -> DataFrame:
-    """Total order of a report (range-partitioned sort, not a single reducer)."""
-    return df.orderBy(*order)
-
-
-def limit_rows(df: DataFrame, n: int, *order: Column | str) -> DataFrame:
-    """The first ``n`` rows in a total order."""
-    return df.orderBy(*order).limit(n)
-
-
-def union_inputs(*dfs: DataFrame) -> DataFrame:
-    """Concatenation that keeps every duplicate (UNION ALL by column name)."""
-    out = dfs[0]
-    for other in dfs[1:]:
-        out = out.unionByName(other)
-    return out
-
-
 def keep_parity(df: DataFrame, column: str, odd: bool = True) -> DataFrame:
     """Rows whose integer ``column`` is odd (or even); negatives follow the
     mathematical rule (-3 is odd)."""

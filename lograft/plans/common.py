@@ -17,15 +17,18 @@ __all__ = ["table", "run_folder", "VALID_LOG_SQL", "PARSED_LOG_SQL", "ACCESS_LOG
 LINE_TABLES = ("access_log", "book_lines", "payroll_lines", "article_lines", "roster_lines", "element_lines")
 
 
-def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+def table(spark: SparkSession, base_dir: str, name: str, parsed: bool = True) -> DataFrame:
     """The table ``name`` under ``base_dir``.  A line table may also be a folder
-    ``{base_dir}/{name}`` of plain or gzip text files, at any depth."""
+    ``{base_dir}/{name}`` of plain or gzip text files, at any depth; its rows are
+    spread over the cluster unless they won't be ``parsed``."""
     if name not in LINE_TABLES:
         return read_table(spark, base_dir, name)
     folder = f"{base_dir.rstrip('/')}/{name}"
     if not path_exists(spark, f"{folder}.parquet") and path_exists(spark, folder):
-        return spread_lines(scan_with_filename(spark, folder, recursive=True))
-    return spread_lines(read_table(spark, base_dir, name))
+        lines = scan_with_filename(spark, folder, recursive=True)
+    else:
+        lines = read_table(spark, base_dir, name)
+    return spread_lines(lines) if parsed else lines
 
 
 # The combined-log pattern in RE2 syntax (no possessive quantifiers).

@@ -125,7 +125,7 @@ TEXT_STATS_SQL = """SELECT count(*) AS lines,
 
 def union_line_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """Book and article lines in one line set, every repeat kept."""
-    return union_sources(_books(spark, base_dir), table(spark, base_dir, "article_lines"))
+    return union_sources(*[table(spark, base_dir, name, parsed=False) for name in ("book_lines", "article_lines")])
 
 
 UNION_LINE_SOURCES_SQL = """SELECT file, line FROM book_lines UNION ALL SELECT file, line FROM article_lines"""

@@ -9,9 +9,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Row bound under which a dimension table may be broadcast to every task.
-# A broadcast copy of this many narrow rows stays in the tens of megabytes.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Size up to which a dimension table may be sent to every task.
+DEFAULT_BROADCAST_BYTES = 200_000_000
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -56,24 +55,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def checkpointed(df: DataFrame, eager: bool = True) -> DataFrame:
-    """Cuts the lineage of ``df`` by writing it to the shared checkpoint folder."""
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(shared_root(df.sparkSession))
-    return df.checkpoint(eager=eager)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Marks ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    Above the bound the DataFrame is returned unchanged, so Spark plans a
-    shuffle join (and adaptive execution may still convert it at run time).
-    The count is one cheap job over a dimension table.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
-def is_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def is_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when the rows of ``df``, written as text, take at most ``max_bytes``:
+    the check before a table is broadcast by choice and not by Spark's own."""
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return (size or 0) <= max_bytes

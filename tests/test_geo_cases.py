@@ -87,7 +87,7 @@ def test_lookups_plan_as_hash_joins(spark):
 def test_large_block_table_falls_back_to_shuffle(spark):
     blocks, loc, hosts = _frames(spark)
     small = {r.host: r.network for r in G.locate(hosts, blocks, loc).collect()}
-    big = G.locate(hosts, blocks, loc, max_broadcast_rows=1)
+    big = G.locate(hosts, blocks, loc, max_broadcast_bytes=1)
     assert {r.host: r.network for r in big.collect()} == small
 
 

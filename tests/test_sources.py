@@ -91,21 +91,8 @@ def test_quoted_csv_and_text_table(spark):
     assert t.columns == ["file", "line"]
 
 
-def test_broadcast_only_below_the_bound(spark):
-    from lograft.session import broadcast_if_small, checkpointed, is_bounded
-
-    small = spark.range(10)
-    assert is_bounded(small, 10) and not is_bounded(small, 9)
-    big = spark.range(1000)
-    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        plans = []
-        for bound in (100, 10_000):
-            joined = spark.range(5).join(broadcast_if_small(big, max_rows=bound), "id")
-            assert joined.count() == 5
-            plans.append(joined._jdf.queryExecution().executedPlan().toString())
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
-    assert "BroadcastHashJoin" not in plans[0] and "BroadcastHashJoin" in plans[1]
-    assert checkpointed(spark.range(3)).count() == 3
+def test_size_check_before_a_broadcast(spark):
+    from lograft.session import is_small
+
+    rows = spark.range(10)  # ten rows like {"id":0}, eight bytes each
+    assert is_small(rows, 80) and not is_small(rows, 79) and is_small(rows.limit(0), 0)

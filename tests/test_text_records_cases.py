@@ -157,11 +157,6 @@ def test_split_mixed_records_by_rules(spark):
 
 
 def test_small_relational_helpers(spark):
-    a = spark.createDataFrame([(3, "x"), (1, "y")], "k int, v string")
-    b = spark.createDataFrame([(1, "y"), (2, None)], "k int, v string")
-    assert Rel.union_inputs(a, b, a).count() == 6
-    assert [r.k for r in Rel.order_report(a.unionByName(b), F.col("k").desc()).collect()] == [3, 2, 1, 1]
-    assert [r.k for r in Rel.limit_rows(a.unionByName(b), 2, "k", "v").collect()] == [1, 1]
     nums = spark.createDataFrame([(-3,), (-2,), (0,), (7,)], "n bigint")
     assert sorted(r.n for r in Rel.keep_parity(nums, "n", odd=True).collect()) == [-3, 7]
     assert sorted(r.n for r in Rel.keep_parity(nums, "n", odd=False).collect()) == [-2, 0]
