@@ -146,3 +146,20 @@ def test_cached_subsets_can_be_released(spark):
 def test_regex_tables_keep_groups_that_are_empty(spark):
     df = spark.createDataFrame([("x a=1 y",), ("b=",), ("none",)], "line string")
     assert [tuple(r)[:2] for r in regex_table(df, r"(\w)=(\d*)", ["k", "v"]).collect()] == [("a", "1"), ("b", ""), (None, None)]
+
+
+def test_agency_costs_change_from_year_to_year(spark, tmp_path):
+    # Made-up payroll files of three years; one agency skips a year.
+    row = '"A, B",AIDE,1,{},1/1/2015,{},$1'
+    years = {"FY2013": [row.format("X", "$10.005"), row.format("Y", "$1")], "FY2014": [row.format("X", ""), row.format("X", "$5")], "FY2015": [row.format("Y", "$4")]}
+    for year, texts in years.items():
+        os.makedirs(f"{tmp_path}/payroll/{year}")
+        with open(f"{tmp_path}/payroll/{year}/part.csv", "w") as f:
+            f.write("\n".join([P.PAYROLL_HEADER, *texts, "short"]) + "\n")
+    got = {(r.agency, r.fiscal_year): [str(v) for v in tuple(r)[2:]] for r in payroll.agency_payroll_by_year(spark, str(tmp_path)).collect()}
+    assert got == {
+        ("X", 2013): ["1", "10.01", "None", "None"],
+        ("X", 2014): ["2", "5.00", "1", "-5.01"],
+        ("Y", 2013): ["1", "1.00", "None", "None"],
+        ("Y", 2015): ["1", "4.00", "None", "None"],
+    }
