@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lograft.session import read_table
+from lograft.session import read_table, run_folder
 
 BINS = 4096
 
@@ -65,44 +65,53 @@ def mix_sources(
 
     A source takes whole rows; the one at which the rest is reached is taken
     if at least half of it fits, so a source misses its target by at most half
-    a document.  NULL sources are a source; rows with equal ``key_cols`` draw
-    equal keys and are ordered by size; empty texts have size 0; a table
-    without rows gives none.  Only sums per source are gathered on the driver."""
+    a document.  NULL sources are a source; rows with equal ids and texts draw
+    equal keys and are taken together; empty texts have size 0; a table without
+    rows gives none.  The sizes are kept as a table, so texts are read twice,
+    and only one row per source is gathered on the driver."""
     spark = df.sparkSession
-    size = count_words(F.col(f"`{text_col}`"))
-    keys = F.xxhash64(F.lit(seed), *[F.col(f"`{k}`") for k in key_cols])
-    uniform = (F.shiftrightunsigned(keys, 11) + 0.5) / float(2**53)
+    text = F.col(f"`{text_col}`")
+    drawn = F.xxhash64(F.lit(seed), *[F.col(f"`{k}`") for k in key_cols], text)
+    uniform = (F.shiftrightunsigned(drawn, 11) + 0.5) / float(2**53)
     sized = (
-        df.withColumn("_size", size)
-        .withColumn("_key", -F.log(uniform) / plain_text_weight(F.col(f"`{text_col}`"), F.col("_size")))
+        df.withColumn("_size", count_words(text))
+        .withColumn("_key", -F.log(uniform) / plain_text_weight(text, F.col("_size")))
         .withColumn("_bin", F.floor((1 - F.exp(-F.col("_key"))) * BINS).cast("int"))
         .withColumn("_source", F.col(f"`{source_col}`"))
     )
-    per_bin = sized.groupBy("_source", "_bin").agg(F.sum("_size").alias("words")).persist()
-    sizes = {r._source: r.words for r in per_bin.groupBy("_source").agg(F.sum("words").alias("words")).collect()}
-    targets = share_out(sizes, weights, total_share * sum(sizes.values()), most_epochs)
-    fields = "s string, _source_size long, _target double, _epochs int, _rest double"
-    plan = [(s, n, targets[s], *(divmod(targets[s], n) if n else (0, 0.0))) for s, n in sizes.items()]
-    plan = [(s, n, target, int(epochs), rest) for s, n, target, epochs, rest in plan]
-    upto = F.sum("words").over(Window.partitionBy("_source").orderBy("_bin"))
-    reached = (
-        per_bin.withColumn("upto", upto)
-        .join(F.broadcast(spark.createDataFrame(plan, fields)), F.col("_source").eqNullSafe(F.col("s")))
-        .where((F.col("upto") > F.col("_rest")) & (F.col("upto") - F.col("words") <= F.col("_rest")))
-        .select("_source", "_bin", (F.col("upto") - F.col("words")).alias("before"))
+    folder = run_folder(spark, "source_mixing")
+    sized.select("_source", "_bin", "_key", "_size").write.parquet(folder)
+    sizes = spark.read.schema("_source string, _bin int, _key double, _size long").parquet(folder)
+
+    def with_plan(rows: DataFrame, plan: list[tuple], fields: str) -> DataFrame:
+        # One row per source: small enough to send to every task.
+        planned = spark.createDataFrame(plan, f"s string, {fields}")
+        return rows.join(F.broadcast(planned), F.col("_source").eqNullSafe(F.col("s"))).drop("s")
+
+    per_bin = sizes.groupBy("_source", "_bin").agg(F.sum("_size").alias("words"))
+    totals = {r._source: r.words for r in per_bin.groupBy("_source").agg(F.sum("words").alias("words")).collect()}
+    targets = share_out(totals, weights, total_share * sum(totals.values()), most_epochs)
+    epochs = {s: int(targets[s] // n) if n else 0 for s, n in totals.items()}
+    rests = [(s, targets[s] - epochs[s] * n) for s, n in totals.items()]
+
+    # The bin of each source in which the rest is reached, and its last row taken.
+    in_bins = Window.partitionBy("_source").orderBy("_bin")
+    upto = with_plan(per_bin.withColumn("upto", F.sum("words").over(in_bins)), rests, "rest double")
+    cuts = upto.where((F.col("upto") > F.col("rest")) & (F.col("upto") - F.col("words") <= F.col("rest"))).select(
+        "_source", "_bin", (F.col("rest") - F.col("upto") + F.col("words")).alias("left")
     )
-    cuts = {r._source: (r._bin, r.before) for r in reached.collect()}
-    per_bin.unpersist()
-    planned = spark.createDataFrame([(*r, *cuts.get(r[0], (0, 0))) for r in plan], f"{fields}, _cut int, _before long")
-    # One row per source: small enough to send to every task.
-    placed = sized.join(F.broadcast(planned), F.col("_source").eqNullSafe(F.col("s")))
+    cuts = {r._source: (r._bin, r.left) for r in cuts.collect()}
+    at_cut = with_plan(sizes, [(s, *c) for s, c in cuts.items()], "cut int, left double").where("_bin = cut")
     earlier = Window.partitionBy("_source").orderBy("_key", "_size").rowsBetween(Window.unboundedPreceding, -1)
-    at_cut = placed.where(F.col("_bin") == F.col("_cut")).withColumn(
-        "_taken", F.col("_before") + F.coalesce(F.sum("_size").over(earlier), F.lit(0)) + F.col("_size") / 2 <= F.col("_rest")
-    )
-    others = placed.where(F.col("_bin") != F.col("_cut")).withColumn("_taken", F.col("_bin") < F.col("_cut"))
-    copies = (F.col("_epochs") + F.col("_taken").cast("int")).alias("_copies")
-    return others.unionByName(at_cut).select(*[F.col(f"`{c}`") for c in df.columns], "_size", "_source_size", "_target", copies)
+    fits = F.coalesce(F.sum("_size").over(earlier), F.lit(0)) + F.col("_size") / 2 <= F.col("left")
+    last = at_cut.withColumn("fits", fits).where("fits").groupBy("_source").agg(F.max("_key").alias("key"))
+    last = {r._source: r.key for r in last.collect()}
+
+    plan = [(s, n, targets[s], epochs[s], cuts.get(s, (0,))[0], last.get(s, -1.0)) for s, n in totals.items()]
+    placed = with_plan(sized, plan, "_source_size long, _target double, _epochs int, _cut int, _last double")
+    taken = (F.col("_bin") < F.col("_cut")) | ((F.col("_bin") == F.col("_cut")) & (F.col("_key") <= F.col("_last")))
+    copies = (F.col("_epochs") + taken.cast("int")).alias("_copies")
+    return placed.select(*[F.col(f"`{c}`") for c in df.columns], "_size", "_source_size", "_target", copies)
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
