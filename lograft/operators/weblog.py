@@ -202,6 +202,22 @@ def clickstream(log: DataFrame, site: str) -> DataFrame:
     return steps.where(F.col("page").isNotNull()).groupBy("source", "from_page", "page").agg(F.count("*").alias("hits"))
 
 
+def anonymous_trace(log: DataFrame, secret: str) -> DataFrame:
+    """visitor, object, ts, status, size: the log with a stand-in for each host
+    and url.  Equal texts have equal stand-ins; since these are digests keyed
+    by ``secret``, trying out all addresses reveals none without it.  Lines
+    without an existing date and time are left out."""
+    stand_in = lambda kind, text: F.sha2(F.concat_ws("\n", F.lit(secret), F.lit(kind), text, F.lit(secret)), 256)
+    trace = log.select(
+        stand_in("host", F.col("host")).alias("visitor"),
+        stand_in("url", F.col("url")).alias("object"),
+        L.instant(F.col("time_raw")).alias("ts"),
+        "status",
+        "size",
+    )
+    return trace.where(F.col("ts").isNotNull())
+
+
 def exclude_url_text(log: DataFrame, text: str) -> DataFrame:
     """Drops lines whose url contains ``text`` (case-sensitive)."""
     return log.where(~F.col("url").contains(text))
@@ -333,6 +349,7 @@ __all__ = [
     "hits_by_day",
     "visits",
     "clickstream",
+    "anonymous_trace",
     "exclude_url_text",
     "page_hits",
     "in_local_year",

@@ -7,6 +7,8 @@ The ``*_SQL`` constants state each report in SQL over the same tables."""
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -394,3 +396,10 @@ a AS (SELECT string_split(line, '\t')[2] AS page, count(DISTINCT string_split(li
 t AS (SELECT wikipage AS page, count(*) AS hits, count(DISTINCT host) AS hosts FROM valid WHERE wikipage IS NOT NULL GROUP BY 1)
 SELECT coalesce(a.page, t.page) AS page, coalesce(articles, 0) AS articles, coalesce(hits, 0) AS hits, coalesce(hosts, 0) AS hosts
 FROM a FULL JOIN t ON a.page = t.page"""
+
+
+def anonymous_trace(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The access log as a trace for research and load tests that doesn't reveal
+    who visited or what they requested.  Each call draws a secret of its own and
+    forgets it, so stand-ins of two traces can't be matched."""
+    return W.anonymous_trace(_valid(spark, base_dir), secrets.token_hex(32))

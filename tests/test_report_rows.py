@@ -90,3 +90,11 @@ def test_ways_to_a_page(spark, base, tmp_path):
     spark.createDataFrame(log, "file string, line string").write.parquet(f"{tmp_path}/access_log.parquet")
     got = sorted(map(repr, rows(weblog.clickstream(spark, str(tmp_path)), "source", "from_page", "page", "hits")))
     assert got == sorted(map(repr, [("internal", "A", "B", 1), ("internal", None, "B", 1), ("external", None, "B", 1), ("none", None, "B", 2)]))
+
+
+def test_a_trace_keeps_who_is_who_and_tells_nobody(spark, base):
+    trace = weblog.anonymous_trace(spark, base)
+    got = rows(trace, "visitor", "object", "status", "size")
+    hits = sorted(sum(r[0] == v for r in got) for v in {r[0] for r in got})
+    assert hits == [2, 3] and len({r[1] for r in got}) == 5 and sorted(r[3] or -1 for r in got) == [-1, -1, 5, 5, 5]
+    assert not {r[0] for r in got} & {r[0] for r in rows(weblog.anonymous_trace(spark, base), "visitor")}
