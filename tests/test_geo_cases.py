@@ -3,8 +3,6 @@ shape of their plans."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from lograft.operators import geo as G
 
 # Made-up blocks: B nests inside A; C covers everything with a NULL location.

@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from lograft.operators import forensics as X
 from lograft.operators import weblog as W
