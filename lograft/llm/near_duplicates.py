@@ -4,10 +4,11 @@ Two texts are linked when at least 80% of their five-word shingles, taken
 together, are shared; a class is what links connect.
 
 * Equal texts are folded first, so thousands of copies cost as much as one.
-* Every shingle of a text sends out arrivals of a Poisson process whose rate is
-  the shingle's weight; each arrival hits one of the registers, which keep their
+* Every distinct shingle of a text sends out arrivals of a Poisson process, all at
+  the same rate; each arrival hits one of the registers, which keep their
   earliest.  A text is done when no arrival can be early enough any more.  Two
-  texts agree in a register with the probability Jaccard of their weights.
+  texts agree in a register with a probability of the share of shingles that is
+  verified later, however often a passage repeats.
 * Texts that agree in all registers of a band meet in a bucket.  A bucket names
   two leaders, the text that meets most others anywhere and one picked by hash,
   and its other members are compared with these alone: the number of pairs
@@ -46,25 +47,25 @@ def prob_minhash(texts: np.ndarray, shingles: np.ndarray, count: int) -> np.ndar
     """Registers of ``count`` texts, one row each: the shingle of the earliest
     arrival in every register.  ``shingles[i]`` belongs to text ``texts[i]``.
 
-    A shingle that occurs n times weighs 1 + log(n).  All texts take one
-    arrival of each shingle at a time; a shingle drops out once it is later
-    than every register of its text."""
+    A shingle counts once, however often it occurs.  All texts take one arrival
+    of each shingle at a time; a shingle drops out once it is later than every
+    register of its text."""
     shingles = shingles.astype(np.uint64)
     own = mixed(shingles + texts.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    _, first, times = np.unique(own, return_index=True, return_counts=True)
-    text, shingle, rate = texts[first], shingles[first], 1 + np.log(times)
+    _, first = np.unique(own, return_index=True)
+    text, shingle = texts[first], shingles[first]
     registers = np.zeros(count * REGISTERS, np.uint64)
     earliest = np.full(count * REGISTERS, np.inf)
     at, draw = np.zeros(len(text)), mixed(shingle)
     while len(text):
         draw = mixed(draw + np.uint64(0x9E3779B97F4A7C15))
-        at = at - np.log(((draw >> np.uint64(11)) + 0.5) / 2.0**53) / rate
+        at = at - np.log(((draw >> np.uint64(11)) + 0.5) / 2.0**53)
         place = text * REGISTERS + (mixed(draw) % np.uint64(REGISTERS)).astype(np.int64)
         np.minimum.at(earliest, place, at)
         won = at == earliest[place]
         registers[place[won]] = shingle[won]
         alive = at < earliest.reshape(count, REGISTERS).max(axis=1)[text]
-        text, shingle, rate, at, draw = text[alive], shingle[alive], rate[alive], at[alive], draw[alive]
+        text, shingle, at, draw = text[alive], shingle[alive], at[alive], draw[alive]
     return registers.reshape(count, REGISTERS)
 
 

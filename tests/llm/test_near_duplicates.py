@@ -51,6 +51,17 @@ def test_classes_agree_with_comparing_all_pairs(spark, rows):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(all_pairs(rows)))
 
 
+def test_copies_that_repeat_a_passage_more_often(spark):
+    pick, texts = random.Random(5), []
+    for _ in range(8):
+        words = [f"w{pick.randrange(10**6)}" for _ in range(150)]
+        footer = [f"w{pick.randrange(10**6)}" for _ in range(15)]
+        texts += [" ".join(words), " ".join(words + words[100:] * 50), " ".join(words + footer * 100)]
+    rows = list(enumerate(texts))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r._class for r in got} == dict(enumerate(all_pairs(rows))) == {i: i - i % 3 for i in range(24)}
+
+
 def test_repeated_rows_and_rows_without_id(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (None, "other words stand here now"), (2, None)]
     df = spark.createDataFrame(rows, "doc_id long, text string")
