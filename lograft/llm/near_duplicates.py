@@ -11,10 +11,12 @@ together, are shared; a class is what links connect.
   verified later, however often a passage repeats.
 * Texts that agree in all registers of a band meet in a bucket.  A bucket names
   two leaders, the text that meets most others anywhere and one picked by hash,
-  and its other members are compared with these alone: the number of pairs
-  grows with the number of texts, not with the square of a bucket.
+  and its other members are compared with these first, which connects most of
+  what belongs together.
 * Pairs whose registers allow the required similarity are verified on all
-  shingles, and verified links are followed to their ends."""
+  shingles, and verified links are followed to their ends.
+* Buckets that still hold several classes are compared in full, member by
+  member: blocks of a bucket meet in one task each, which returns only links."""
 
 from __future__ import annotations
 
@@ -34,6 +36,8 @@ ROWS = 4
 REGISTERS = BANDS * ROWS
 # Four standard errors of the share of equal registers at the similarity.
 SLACK = 4 * (SIMILARITY * (1 - SIMILARITY) / REGISTERS) ** 0.5
+# Members of a bucket that are compared with as many others in one task.
+BLOCK = 500
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -125,12 +129,16 @@ def staged(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(f"{folder}/{name}")
 
 
-def candidate_pairs(texts: DataFrame, folder: str) -> DataFrame:
-    """Pairs ``a < b`` of each member of a bucket with the bucket's leaders;
-    ``main`` marks those with the leader that meets most other texts."""
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """``band, _row, size`` of the members of every bucket with several."""
     members = texts.select("_row", F.explode("_bands").alias("band"))
     sizes = members.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    crowded = staged(members.join(sizes, "band"), folder, "buckets")
+    return members.join(sizes, "band")
+
+
+def candidate_pairs(crowded: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of each member of a bucket with the bucket's leaders;
+    ``main`` marks those with the leader that meets most other texts."""
     met = crowded.groupBy("_row").agg(F.sum("size").alias("met"))
     leaders = (
         crowded.join(met, "_row")
@@ -152,7 +160,54 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(resemblance(F.col("_a"), F.col("_b")) >= SIMILARITY).select("a", "b")
 
 
-def components(links: DataFrame, folder: str) -> DataFrame:
+def unsettled(crowded: DataFrame, labels: DataFrame) -> DataFrame:
+    """``band, i, j, _row, label``: the members of buckets that hold several
+    labels, dealt out so that every two blocks ``i <= j`` of a bucket meet."""
+    named = crowded.join(labels, crowded["_row"] == labels["node"], "left").select(
+        "band", "_row", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"), F.coalesce("label", "_row").alias("label")
+    )
+    mixed_bands = named.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    own = F.pmod(F.hash("_row"), "blocks").alias("own")
+    return (
+        named.join(mixed_bands.select("band"), "band")
+        .select("band", "_row", "label", own, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "_row", "label")
+    )
+
+
+def with_close_registers(group: pa.Table) -> pa.Table:
+    """The members whose registers allow the required similarity to a member
+    with another label."""
+    label = group["label"].to_numpy()
+    registers = np.frombuffer(b"".join(group["_registers"].to_pylist()), "<u2").reshape(-1, REGISTERS)
+    close = np.zeros(len(label), bool)
+    for i in range(len(label) - 1):
+        near = (registers[i + 1 :] == registers[i]).mean(axis=1) >= SIMILARITY - SLACK
+        near &= label[i + 1 :] != label[i]
+        close[i + 1 :] |= near
+        close[i] |= near.any()
+    return group.drop_columns("_registers").filter(pa.array(close))
+
+
+def links_between(group: pa.Table) -> pa.Table:
+    """Links ``a, b`` between members with different labels, by all shingles."""
+    row, label, sets = group["_row"].to_numpy(), group["label"].to_numpy(), group["_set"].combine_chunks()
+    sizes = sets.value_lengths().to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    values, shingles = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    found = [np.empty((0, 2), np.int64)]
+    for i in range(len(row) - 1):
+        own = np.zeros(len(values), np.int64)
+        own[shingles[starts[i] : starts[i] + sizes[i]]] = 1
+        both = np.add.reduceat(own[shingles[starts[i + 1] :]], starts[i + 1 :] - starts[i + 1])
+        alike = both / (sizes[i] + sizes[i + 1 :] - both) >= SIMILARITY
+        others = row[i + 1 :][alike & (label[i + 1 :] != label[i])]
+        found.append(np.column_stack([np.full(len(others), row[i]), others]))
+    a, b = np.concatenate(found).T
+    return pa.table({"a": a, "b": b})
+
+
+def components(links: DataFrame, folder: str, name: str) -> DataFrame:
     """``node, label`` of every node in ``links`` (``a, b``): nodes connected
     by links share the lowest node as their label.
 
@@ -160,7 +215,7 @@ def components(links: DataFrame, folder: str) -> DataFrame:
     that label's own label, so labels travel twice as far every time."""
     edges = links.union(links.select("b", "a"))
     lowest = edges.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("label"))
-    labels = staged(lowest, folder, "labels0")
+    labels = staged(lowest, folder, f"{name}0")
     step, changed = 0, True
     while changed:
         step += 1
@@ -168,7 +223,7 @@ def components(links: DataFrame, folder: str) -> DataFrame:
         lower = labels.join(near, labels.node == near.a).select("node", F.col("label").alias("old"), F.least("label", "near").alias("low"))
         target = labels.select(F.col("node").alias("low"), F.col("label").alias("jump"))
         moved = lower.join(target, "low", "left").select("node", F.least("low", "jump").alias("label"), "old")
-        labels = staged(moved, folder, f"labels{step}")
+        labels = staged(moved, folder, f"{name}{step}")
         changed = not labels.where("label < old").isEmpty()
         labels = labels.select("node", "label")
     return labels
@@ -189,12 +244,12 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     copies = rows.groupBy("_digest").agg(F.min("_row").alias("_row"))
     texts = rows.join(copies, ["_digest", "_row"], "left_semi")
 
-    pairs = candidate_pairs(texts, folder)
+    crowded = staged(shared_buckets(texts), folder, "buckets")
+    pairs = candidate_pairs(crowded)
     short = lambda s: texts.select(F.col("_row").alias(s), F.col("_registers").alias(f"r{s}"))
     near = staged(agreement(pairs.join(short("a"), "a").join(short("b"), "b")), folder, "pairs")
 
-    needed = near.select(F.explode(F.array("a", "b")).alias("_row")).distinct()
-    wanted = rows.join(needed, "_row", "left_semi").select("_row", "_digest", F.xxhash64("_id").alias("_key"))
+    wanted = rows.join(crowded, "_row", "left_semi").select("_row", "_digest", F.xxhash64("_id").alias("_key"))
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     source = df.select(F.md5(text).alias("_digest"), F.xxhash64(F.col(f"`{id_col}`")).alias("_key"), text.alias("_text"))
     sets = source.join(wanted, ["_digest", "_key"]).select("_row", F.array_distinct(shingle_hashes(F.col("_text"))).alias("_set"))
@@ -206,7 +261,15 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     via = lambda s: led.select(F.col("a").alias(s), F.least("a", "via").alias(f"v{s}"))
     rest = near.where("not main").join(via("a"), "a", "left").join(via("b"), "b", "left")
     rest = rest.where(~F.coalesce(F.col("va") == F.col("vb"), F.lit(False))).select("a", "b")
-    labels = components(staged(first.union(verified(rest, sets)), folder, "links"), folder)
+    links = staged(first.union(verified(rest, sets)), folder, "links")
+    labels = components(links, folder, "labels")
+
+    blocks = unsettled(crowded, labels).join(texts.select("_row", "_registers"), "_row").groupBy("band", "i", "j")
+    close = staged(blocks.applyInArrow(with_close_registers, "_row long, band long, i int, j int, label long"), folder, "close")
+    missed = close.join(sets, "_row").groupBy("band", "i", "j").applyInArrow(links_between, "a long, b long")
+    missed = staged(missed.distinct(), folder, "missed")
+    if not missed.isEmpty():
+        labels = components(links.union(missed), folder, "joined")
 
     named = copies.join(labels, copies["_row"] == labels["node"], "left").select(
         "_digest", F.coalesce("label", "_row").alias("_label")

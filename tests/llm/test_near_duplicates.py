@@ -62,6 +62,20 @@ def test_copies_that_repeat_a_passage_more_often(spark):
     assert {r.doc_id: r._class for r in got} == dict(enumerate(all_pairs(rows))) == {i: i - i % 3 for i in range(24)}
 
 
+def test_twins_among_many_texts_of_one_template(spark, monkeypatch):
+    monkeypatch.setattr("lograft.llm.near_duplicates.BLOCK", 100, raising=False)
+    pick, texts = random.Random(3), []
+    template = [f"w{i}" for i in range(100)]
+    for n in range(150):
+        words = list(template)
+        for k in pick.sample(range(5, 95), 2):
+            words[k] = f"own{n}"
+        texts += [" ".join(words), " ".join([*words, f"more{n}"])]
+    rows = list(enumerate(texts))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r._class for r in got} == dict(enumerate(all_pairs(rows)))
+
+
 def test_repeated_rows_and_rows_without_id(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (None, "other words stand here now"), (2, None)]
     df = spark.createDataFrame(rows, "doc_id long, text string")
