@@ -1,12 +1,11 @@
-"""Credentials inside texts, ranked by who else publishes them.
+"""Credentials inside texts, with the number of others that publish them.
 
 A pattern alone can't tell a live credential from the example that every
-manual prints.  Ownership can: the example turns up with many owners, the live
-one with the owner that leaked it.  The scan hashes every candidate value,
-counts over the whole corpus how many owners and repositories hold each hash,
-and uses the counts in two ways: every find is marked as copied or specific to
-its owner, and long mixed strings, too common to report on looks alone, are
-reported when they are specific to one owner."""
+manual prints.  Ownership can: the example turns up in many repositories of many
+owners, the live one where it leaked and in a few copies of that page.  The scan
+hashes every candidate value and counts over the whole corpus how many owners
+and repositories hold each hash.  Every find is reported with both counts, and
+they decide whether it is copied or specific to those who hold it."""
 
 from __future__ import annotations
 
@@ -63,15 +62,21 @@ def scan_secrets(
     text_col: str = "text",
     owner_col: str = "source",
     repo_col: str = "doc_id",
-    max_owners: int = 1,
+    max_owners: int = 2,
+    max_repos: int = 5,
 ) -> DataFrame:
     """Candidate credentials of every text.
 
     Returns ``id_col``; ``n_assign``, ``n_access`` and ``n_hex``, the finds of
-    each pattern; ``base_sha256``, a digest of their spans; ``spans``, all
-    reported spans as ``kind:start:end`` in code points, by start, joined by
-    commas; ``n_specific`` and ``n_copied``, how many of them hold a value of
-    at most ``max_owners`` owners, and of more.
+    each pattern; ``base_sha256``, a digest of their spans; ``spans``, these
+    and long mixed strings as ``kind:start:end`` in code points, by start,
+    joined by commas; ``owners`` and ``repos``, in the same order, how many
+    owners and repositories hold the value of each span; ``n_specific`` and
+    ``n_copied``, how many spans hold a specific value and a copied one.
+
+    A value is copied when more than ``max_owners`` owners hold it in more than
+    ``max_repos`` repositories.  Equal texts count once, for the lowest owner, so a
+    mirror of a leaking page adds nothing.
 
     NULL texts are empty; NULL owners count as one owner, and NULL
     repositories as one repository; repeated rows are scanned each for itself.
@@ -83,33 +88,35 @@ def scan_secrets(
         F.col(f"`{id_col}`").alias("_id"),
         F.coalesce(F.col(f"`{owner_col}`").cast("string"), F.lit("")).alias("_owner"),
         F.coalesce(F.col(f"`{repo_col}`").cast("string"), F.lit("")).alias("_repo"),
+        F.md5(F.col(f"`{text_col}`")).alias("_digest"),
         F.col(f"`{text_col}`").alias("_text"),
     )
     folder = run_folder(spark, "secret_scan")
-    scanned = map_texts(keyed, ["_id", "_owner", "_repo"], "_text", lambda: scan_row, fields | arrays)
+    scanned = map_texts(keyed, ["_id", "_owner", "_repo", "_digest"], "_text", lambda: scan_row, fields | arrays)
     scanned.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
     rows = spark.read.parquet(folder)
 
     found = rows.where(F.size("hashes") > 0).select(
-        "_row", "_owner", "_repo", F.inline(F.arrays_zip("starts", "kinds", "ends", "hashes"))
+        "_row", "_owner", "_repo", "_digest", F.inline(F.arrays_zip("starts", "kinds", "ends", "hashes"))
     )
     holders = (
-        found.select("hashes", "_owner", "_repo")
+        found.groupBy("hashes", "_digest")
+        .agg(F.min(F.struct("_owner", "_repo")).alias("holder"))
+        .select("hashes", "holder.*")
         .distinct()
         .groupBy("hashes", "_owner")
         .agg(F.count("*").alias("repos"))
         .groupBy("hashes")
         .agg(F.count("*").alias("owners"), F.sum("repos").alias("repos"))
     )
-    specific = F.col("owners") <= max_owners
+    copied = (F.col("owners") > max_owners) & (F.col("repos") > max_repos)
     spans = (
         found.join(holders, "hashes")
-        .where((F.col("kinds") != MIXED) | specific)
         .groupBy("_row")
         .agg(
-            F.array_sort(F.collect_list(F.struct("starts", "kinds", "ends"))).alias("found"),
-            F.count_if(specific).alias("n_specific"),
-            F.count_if(~specific).alias("n_copied"),
+            F.array_sort(F.collect_list(F.struct("starts", "kinds", "ends", "owners", "repos"))).alias("found"),
+            F.count_if(~copied).alias("n_specific"),
+            F.count_if(copied).alias("n_copied"),
         )
     )
     names = F.array(*[F.lit(k) for k in KINDS])
@@ -118,6 +125,7 @@ def scan_secrets(
         F.col("_id").alias(id_col),
         *fields,
         F.concat_ws(",", as_text).alias("spans"),
+        *[F.concat_ws(",", F.col(f"found.{c}").cast("array<string>")).alias(c) for c in ("owners", "repos")],
         F.coalesce("n_specific", F.lit(0)).alias("n_specific"),
         F.coalesce("n_copied", F.lit(0)).alias("n_copied"),
     )
