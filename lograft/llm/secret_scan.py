@@ -64,6 +64,7 @@ def scan_secrets(
     repo_col: str = "doc_id",
     max_owners: int = 2,
     max_repos: int = 5,
+    max_repos_of_few: int = 100,
 ) -> DataFrame:
     """Candidate credentials of every text.
 
@@ -75,7 +76,8 @@ def scan_secrets(
     ``n_copied``, how many spans hold a specific value and a copied one.
 
     A value is copied when more than ``max_owners`` owners hold it in more than
-    ``max_repos`` repositories.  Equal texts count once, for the lowest owner, so a
+    ``max_repos`` repositories, or fewer owners in more than
+    ``max_repos_of_few``.  Equal texts count once, for the lowest owner, so a
     mirror of a leaking page adds nothing.
 
     NULL texts are empty; NULL owners count as one owner, and NULL
@@ -109,7 +111,7 @@ def scan_secrets(
         .groupBy("hashes")
         .agg(F.count("*").alias("owners"), F.sum("repos").alias("repos"))
     )
-    copied = (F.col("owners") > max_owners) & (F.col("repos") > max_repos)
+    copied = F.col("repos") > F.when(F.col("owners") > max_owners, max_repos).otherwise(max_repos_of_few)
     spans = (
         found.join(holders, "hashes")
         .groupBy("_row")
