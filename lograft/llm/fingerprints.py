@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
-FRACTION = 1 / 8
+FRACTION = 1 / 2
 # Hashes are cut to 48 bits, which twelve hexadecimal digits hold.
 HASH_BITS = 48
 

@@ -35,7 +35,15 @@ def test_a_fraction_estimates_them_and_is_never_empty(pairs):
     a, b = (P.fingerprint(F.col(c)) for c in "ab")
     rows = pairs.select("a", "b", F.size(a).alias("n"), P.containment(b, a).alias("c"), P.as_text(a).alias("t")).collect()
     assert all(r.n >= 1 and len(r.t) == 12 * r.n for r in rows)
-    assert rows[0].c == 1.0 and 400 < rows[0].n < 600
+    assert rows[0].c == 1.0 and 1900 < rows[0].n < 2100
+
+
+def test_short_texts_that_share_half_are_never_strangers(spark):
+    pick = random.Random(4)
+    say = lambda n: " ".join(f"w{pick.randrange(10**6)}" for _ in range(n))
+    rows = [(f"{kept} {say(7)}", f"{kept} {say(7)}") for kept in (say(18) for _ in range(300))]
+    a, b = (P.fingerprint(F.col(c)) for c in "ab")
+    assert spark.createDataFrame(rows, "a string, b string").where(P.resemblance(a, b) == 0).count() == 0
 
 
 def test_the_merged_fingerprint_is_that_of_all_shingles(pairs):
