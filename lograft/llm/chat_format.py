@@ -1,10 +1,12 @@
 """Chat transcripts in a training template that can be read back exactly.
 
 A turn is rendered as ``<|im_start|>role``, a line break, its text and
-``<|im_end|>`` with a line break.  A text may itself contain these marks, by
-accident or to smuggle in a turn.  So every rendered turn is parsed again; when
-the parser does not recover the very role and text, the conflicting content is
-escaped and the turn rendered anew.  Ordinary turns stay as they are."""
+``<|im_end|>`` with a line break.  A text or role may itself contain these
+marks, by accident or to smuggle in a turn, or another control string that a
+tokenizer would turn into a token of its own.  So every rendered turn is parsed
+again, by a parser that reads such strings as a tokenizer does; when it does not
+recover the very role and text, the conflicting content is escaped and the turn
+rendered anew.  Ordinary turns stay as they are."""
 
 from __future__ import annotations
 
@@ -18,7 +20,8 @@ from pyspark.sql import functions as F
 
 from lograft.llm.texts import record_batches, schema_text
 
-TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>\n", re.DOTALL)
+TURN = re.compile(r"<\|im_start\|>([^\n]*)\n(.*?)<\|im_end\|>", re.DOTALL)
+CONTROL = re.compile(r"<\|\w+\|>")
 TRAINED_ROLE = "assistant"
 PART_FIELDS = {"conv_id": "long", "part": "long", "formatted": "string", "loss_spans": "array<int>"}
 
@@ -33,7 +36,7 @@ def unescape(text: str) -> str:
 
 
 def escape_role(role: str) -> str:
-    return role.replace("\\", "\\\\").replace("\n", "\\n")
+    return role.replace("\\", "\\\\").replace("\n", "\\n").replace("<|", "<\\|")
 
 
 def unescape_role(role: str) -> str:
@@ -41,15 +44,15 @@ def unescape_role(role: str) -> str:
 
 
 def parse(formatted: str) -> list[tuple[str, str]]:
-    """Roles and texts of the turns in ``formatted``, which must hold nothing else."""
+    """Roles and texts of the turns in ``formatted``, which must hold nothing
+    else, and no control strings but one start and one end for each turn."""
     turns, at = [], 0
-    for m in TURN.finditer(formatted):
-        if m.start() != at:
-            break
+    while at < len(formatted):
+        m = TURN.match(formatted, at)
+        if not m or not formatted.startswith("\n", m.end()) or CONTROL.search(m[1]) or CONTROL.search(m[2]):
+            raise ValueError(f"not a turn at character {at}")
         turns.append((unescape_role(m[1]), unescape(m[2])))
-        at = m.end()
-    if at != len(formatted):
-        raise ValueError(f"not a turn at character {at}")
+        at = m.end() + 1
     return turns
 
 
