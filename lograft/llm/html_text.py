@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lograft.llm.texts import ARROW_TYPES, schema_text
 from lograft.session import read_table, run_folder
 
 # Elements that begin a new line.
@@ -175,13 +176,14 @@ def shared_lines(a: Sequence, b: Sequence) -> list[int]:
     return found[::-1]
 
 
-def article(lines: Sequence[str], kinds: Sequence[int], shared: Sequence[int]) -> str:
-    """The lines of the article: all that markup puts into one, or else those
-    not shared with the neighbour, preferably from the main part of the page."""
-    if ARTICLE in kinds:
-        return "\n".join(line for line, kind in zip(lines, kinds) if kind == ARTICLE)
-    deleted, part = set(shared), MAIN if MAIN in kinds else OTHER
-    return "\n".join(line for i, (line, kind) in enumerate(zip(lines, kinds)) if kind == part and i not in deleted)
+def article_lines(kinds: Sequence[int]) -> tuple[list[int], bool]:
+    """Places of the lines that may belong to the article, and whether those
+    shared with the neighbour are to be deleted from them.
+
+    What markup puts into an article stays; without that, the main part of the
+    page or else the whole page is compared."""
+    part = next((kind for kind in (ARTICLE, MAIN) if kind in kinds), OTHER)
+    return [i for i, kind in enumerate(kinds) if kind == part], part != ARTICLE
 
 
 def common_prefix(a: Column, b: Column) -> Column:
@@ -223,47 +225,48 @@ def extract_articles(df: DataFrame, keys: Sequence[str] = ("page_id", "url"), ur
     with each other, and one of them stands for all as a neighbour.  Repeated
     rows each have a result.  Other columns aren't read.
 
-    Lines are kept as a table; neighbours exchange digests of lines, not texts."""
+    Neighbours exchange digests of lines, not texts.  Pages are parsed twice,
+    once for the digests and once for the texts, which takes less than keeping
+    all texts."""
     spark = df.sparkSession
     rows = df.select(F.struct(*[F.col(f"`{k}`") for k in keys]).alias("page"), F.col(f"`{url_col}`").alias("url"), F.col(f"`{html_col}`").alias("html"))
     page_type = rows.schema["page"].dataType.simpleString()
-    line_types = {"lines": pa.list_(pa.string()), "kinds": pa.list_(pa.int32()), "marks": pa.list_(pa.int64())}
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hosts, paths, found = [], [], []
-            for url, html in zip(batch.column("url").to_pylist(), batch.column("html")):
-                host, path = place(url)
-                lines, kinds = page_lines(html.as_py() or "")
-                marks = [xxhash.xxh3_64_intdigest(line) - 2**63 for line in lines]
-                hosts.append(host)
-                paths.append(path)
-                found.append((lines, kinds, marks))
-            columns = [pa.array(c, t) for c, t in zip(zip(*found), line_types.values())] if found else [pa.array([], t) for t in line_types.values()]
-            columns = [batch.column("page"), pa.array(hosts, pa.string()), pa.array(paths, pa.string()), *columns]
-            yield pa.RecordBatch.from_arrays(columns, names=["page", "host", "path", *line_types])
-
-    schema = f"page {page_type}, host string, path string, lines array<string>, kinds array<int>, marks array<long>"
-    folder = run_folder(spark, "page_lines")
-    rows.mapInArrow(parse, schema).write.parquet(folder)
-    parsed = spark.read.schema(schema).parquet(folder)
-
-    with_host = parsed.where("host is not null")
-    models = with_host.groupBy("host", "path").agg(F.min_by("marks", F.xxhash64("marks")).alias("near_marks"))
-    near = nearest_paths(with_host.select("host", "path").distinct())
+    parsed = {"host": "string", "path": "string", "marks": "array<long>"}
+    with_texts = parsed | {"texts": "array<string>", "places": "array<int>"}
+
+    def parse(fields: dict[str, str]):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = []
+                for url, html in zip(batch.column("url").to_pylist(), batch.column("html")):
+                    lines, kinds = page_lines(html.as_py() or "")
+                    marks = [xxhash.xxh3_64_intdigest(line) - 2**63 for line in lines]
+                    places, compared = article_lines(kinds)
+                    texts = [lines[i] for i in places]
+                    found.append((*place(url), marks, texts, places if compared else [-1] * len(texts)))
+                columns = list(zip(*found)) if found else [()] * len(with_texts)
+                columns = [pa.array(c, ARROW_TYPES[kind]) for c, kind in zip(columns, fields.values())]
+                yield pa.RecordBatch.from_arrays([batch.column("page"), *columns], names=["page", *fields])
+
+        return rows.mapInArrow(run, f"page {page_type}, {schema_text(fields)}")
+
+    folder = run_folder(spark, "page_marks")
+    parse(parsed).where("host is not null").drop("page").write.parquet(folder)
+    marked = spark.read.schema(schema_text(parsed)).parquet(folder)
+    models = marked.groupBy("host", "path").agg(F.min_by("marks", F.xxhash64("marks")).alias("near_marks"))
+    near = nearest_paths(marked.select("host", "path").distinct())
     neighbours = near.join(models.withColumnRenamed("path", "near"), ["host", "near"]).select("host", "path", "near_marks")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, counts = [], []
-            for lines, kinds, marks, near_marks in zip(*(batch.column(c) for c in ("lines", "kinds", "marks", "near_marks"))):
-                shared = shared_lines(marks.as_py(), near_marks.as_py() or [])
-                texts.append(article(lines.as_py(), kinds.as_py(), shared))
-                counts.append(len(shared))
-            columns = [batch.column("page"), pa.array(texts, pa.string()), pa.array(counts, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, names=["page", "text", "n_shared"])
-
-    paired = parsed.join(neighbours, ["host", "path"], "left").select("page", "lines", "kinds", "marks", "near_marks")
+            found = []
+            for marks, near_marks, texts, places in zip(*(batch.column(c) for c in ("marks", "near_marks", "texts", "places"))):
+                shared = set(shared_lines(marks.as_py(), near_marks.as_py() or []))
+                found.append(("\n".join(t for t, i in zip(texts.as_py(), places.as_py()) if i not in shared), len(shared)))
+            columns = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.int64())]
+            yield pa.RecordBatch.from_arrays([batch.column("page"), *columns], names=["page", "text", "n_shared"])
+
+    paired = parse(with_texts).join(neighbours, ["host", "path"], "left").select("page", "marks", "near_marks", "texts", "places")
     return paired.mapInArrow(compare, f"page {page_type}, text string, n_shared long").select("page.*", "text", "n_shared")
 
 

@@ -41,7 +41,7 @@ def test_shared_lines_are_a_longest_common_subsequence():
 )
 def test_article_of_a_single_page(html, text):
     lines, kinds = H.page_lines(html)
-    assert H.article(lines, kinds, []) == text
+    assert "\n".join(lines[i] for i in H.article_lines(kinds)[0]) == text
 
 
 def test_neighbours_lose_what_they_share(spark):
