@@ -12,6 +12,10 @@ map side, so a hot host or page never reaches a single reducer as raw rows.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -202,20 +206,28 @@ def clickstream(log: DataFrame, site: str) -> DataFrame:
     return steps.where(F.col("page").isNotNull()).groupBy("source", "from_page", "page").agg(F.count("*").alias("hits"))
 
 
-def anonymous_trace(log: DataFrame, secret: str) -> DataFrame:
+def anonymous_trace(log: DataFrame, secret: bytes) -> DataFrame:
     """visitor, object, ts, status, size: the log with a stand-in for each host
     and url.  Equal texts have equal stand-ins; since these are digests keyed
-    by ``secret``, trying out all addresses reveals none without it.  Lines
-    without an existing date and time are left out."""
-    stand_in = lambda kind, text: F.sha2(F.concat_ws("\n", F.lit(secret), F.lit(kind), text, F.lit(secret)), 256)
-    trace = log.select(
-        stand_in("host", F.col("host")).alias("visitor"),
-        stand_in("url", F.col("url")).alias("object"),
-        L.instant(F.col("time_raw")).alias("ts"),
-        "status",
-        "size",
-    )
-    return trace.where(F.col("ts").isNotNull())
+    by ``secret`` (up to 64 bytes), trying out all addresses reveals none
+    without it.  Lines without an existing date and time are left out.
+
+    Tasks get the secret as a broadcast value, so it stands in no query plan,
+    and no event log or ``explain`` gives it away."""
+    key = log.sparkSession.sparkContext.broadcast(secret)
+
+    def stand_ins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def replaced(texts: pa.Array, kind: bytes) -> pa.Array:
+            known = texts.dictionary_encode()
+            digests = [hashlib.blake2b(t.encode(), digest_size=32, key=key.value, person=kind).hexdigest() for t in known.dictionary.to_pylist()]
+            return pa.array(digests, pa.string()).take(known.indices)
+
+        for batch in batches:
+            columns = [replaced(batch.column(0), b"host"), replaced(batch.column(1), b"url"), *batch.columns[2:]]
+            yield pa.RecordBatch.from_arrays(columns, names=["visitor", "object", "ts", "status", "size"])
+
+    rows = log.select("host", "url", L.instant(F.col("time_raw")).alias("ts"), "status", "size").where(F.col("ts").isNotNull())
+    return rows.mapInArrow(stand_ins, "visitor string, object string, ts timestamp, status int, size long")
 
 
 def exclude_url_text(log: DataFrame, text: str) -> DataFrame:

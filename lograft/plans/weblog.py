@@ -328,7 +328,7 @@ VISITS_CTE_SQL = f"""{VALID_LOG_SQL},
 gaps AS (SELECT host, ts, wikipage,
                 CASE WHEN epoch(ts) - epoch(lag(ts) OVER (PARTITION BY host ORDER BY ts)) <= 1800 THEN 0 ELSE 1 END AS new
          FROM valid WHERE ts IS NOT NULL),
-numbered AS (SELECT *, sum(new) OVER (PARTITION BY host ORDER BY ts ROWS UNBOUNDED PRECEDING) AS visit FROM gaps),
+numbered AS (SELECT *, sum(new) OVER (PARTITION BY host ORDER BY ts, new DESC ROWS UNBOUNDED PRECEDING) AS visit FROM gaps),
 visits AS (SELECT host, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS hits, count(wikipage) AS pages,
                   min({{'t': ts, 'p': wikipage}}) FILTER (WHERE wikipage IS NOT NULL) AS entry,
                   max({{'t': ts, 'p': wikipage}}) FILTER (WHERE wikipage IS NOT NULL) AS exit
@@ -402,4 +402,4 @@ def anonymous_trace(spark: SparkSession, base_dir: str) -> DataFrame:
     """The access log as a trace for research and load tests that doesn't reveal
     who visited or what they requested.  Each call draws a secret of its own and
     forgets it, so stand-ins of two traces can't be matched."""
-    return W.anonymous_trace(_valid(spark, base_dir), secrets.token_hex(32))
+    return W.anonymous_trace(_valid(spark, base_dir), secrets.token_bytes(32))

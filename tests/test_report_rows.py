@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import duckdb
 import pytest
 
+from conftest import spark_rows, sql_rows
+from lograft.operators import weblog as W
 from lograft.plans import forensics, geo, weblog
 
 # file, host, time, request, size, agent; all made up for the test.
@@ -98,3 +101,25 @@ def test_a_trace_keeps_who_is_who_and_tells_nobody(spark, base):
     hits = sorted(sum(r[0] == v for r in got) for v in {r[0] for r in got})
     assert hits == [2, 3] and len({r[1] for r in got}) == 5 and sorted(r[3] or -1 for r in got) == [-1, -1, 5, 5, 5]
     assert not {r[0] for r in got} & {r[0] for r in rows(weblog.anonymous_trace(spark, base), "visitor")}
+
+
+def test_secret_of_a_trace_stands_in_no_plan(spark):
+    line = '192.0.2.1 - - [01/Mar/2012:10:00:00 +0000] "GET /a HTTP/1.1" 200 1 "-" "x"'
+    log = W.valid_log(spark.createDataFrame([(line,)], "line string"))
+    trace = W.anonymous_trace(log, b"made up for the test")
+    assert trace.count() == 1
+    plan = trace._jdf.queryExecution().toString()
+    assert "made up" not in plan and b"made up".hex() not in plan.lower()
+
+
+def test_hits_at_one_instant_after_a_gap_are_one_visit(spark, tmp_path):
+    hit = lambda time, page: (f'192.0.2.1 - - [01/Mar/2012:{time} +0000] "GET /wiki/{page} HTTP/1.1" 200 1 "-" "x"',)
+    rows = [hit("10:00:00", "A"), hit("11:00:00", "C"), hit("11:00:00", "B"), hit("11:00:00", "B")]
+    lines = spark.createDataFrame([("logs/n/a", *r) for r in rows], "file string, line string")
+    lines.write.parquet(f"{tmp_path}/access_log.parquet")
+    found = weblog.visits(spark, str(tmp_path))
+    assert sorted((r.hits, r.entry_page, r.exit_page) for r in found.collect()) == [(1, "A", "A"), (3, "B", "C")]
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    con.execute(f"CREATE VIEW access_log AS SELECT * FROM '{tmp_path}/access_log.parquet/*.parquet'")
+    assert spark_rows(found) == sql_rows(con, weblog.VISITS_SQL)
