@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lograft.functions.tokens import tokens, whitespace_count
 from lograft.operators.relational import top_k
+from lograft.session import run_folder
 from lograft.sources.tables import stage_table
 
 
@@ -87,3 +88,34 @@ def distinctive_words(lines: DataFrame, folder: str) -> DataFrame:
     spread = counts.groupBy("word").agg(F.count("*").alias("volumes"))
     weight = F.col("n") * F.log(F.lit(files) / F.col("volumes"))
     return counts.join(spread, "word").select("file", "word", "n", "volumes", weight.alias("weight"))
+
+
+def word_pairs(lines: DataFrame) -> DataFrame:
+    """first_word, second_word of neighbouring lower-cased words of letters, in
+    the order of each line.  Pieces without letters don't separate words."""
+    words = F.filter(tokens(F.col("line"), "letters_lower"), lambda w: w != "")
+    split = lines.select(words.alias("w")).where(F.size("w") > 1)
+    pairs = F.transform(F.slice("w", F.lit(1), F.size("w") - 1), lambda w, i: F.struct(w.alias("first_word"), F.get("w", i + 1).alias("second_word")))
+    return split.select(F.inline(pairs))
+
+
+def fixed_phrases(lines: DataFrame, above: int = 3, least_score: float = 10.83) -> DataFrame:
+    """first_word, second_word, n, score: word pairs that stand together more
+    often than their words' frequencies explain.
+
+    The score is Dunning's log-likelihood ratio of the pair's contingency table;
+    10.83 leaves one pair in a thousand to chance.  Pairs are counted once and
+    kept as a table, from which the words' own counts are summed."""
+    folder = run_folder(lines.sparkSession, "fixed_phrases")
+    counted = stage_table(word_pairs(lines).groupBy("first_word", "second_word").agg(F.count("*").alias("n")), f"{folder}/pairs")
+    total = counted.select(F.sum("n")).first()[0] or 0
+    firsts = counted.groupBy("first_word").agg(F.sum("n").alias("a"))
+    seconds = counted.groupBy("second_word").agg(F.sum("n").alias("b"))
+    n, a, b, every = F.col("n"), F.col("a"), F.col("b"), F.lit(total).cast("double")
+
+    def part(seen: Column, row: Column, column: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(seen * every / (row.cast("double") * column))).otherwise(0.0)
+
+    score = 2 * (part(n, a, b) + part(a - n, a, every - b) + part(b - n, every - a, b) + part(every - a - b + n, every - a, every - b))
+    found = counted.where(n > above).join(firsts, "first_word").join(seconds, "second_word")
+    return found.where(n * every > a * b.cast("double")).select("first_word", "second_word", "n", score.alias("score")).where(F.col("score") > least_score)

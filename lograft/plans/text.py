@@ -147,3 +147,22 @@ c AS (SELECT file, word, count(*) AS n FROM w WHERE word <> '' GROUP BY 1, 2),
 v AS (SELECT word, count(*) AS volumes FROM c GROUP BY 1)
 SELECT file, c.word, n, volumes, n * ln((SELECT count(DISTINCT file) FROM c) / volumes) AS weight
 FROM c JOIN v ON c.word = v.word"""
+
+
+def fixed_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word pairs that the books use together far more often than chance would,
+    such as names and set phrases."""
+    return T.fixed_phrases(_books(spark, base_dir))
+
+
+FIXED_PHRASES_SQL = """WITH l AS (
+  SELECT list_filter(list_transform(string_split(lower(line), ' '), lambda x: regexp_replace(x, '[^\\p{L}]', '', 'g')), lambda x: x <> '') AS w FROM book_lines),
+p AS (SELECT unnest(list_transform(range(1, len(w)), lambda i: {'f': w[i], 's': w[i + 1]})) AS p FROM l WHERE len(w) > 1),
+c AS (SELECT p.f AS first_word, p.s AS second_word, count(*) AS n FROM p GROUP BY ALL),
+t AS (SELECT *, CAST(sum(n) OVER (PARTITION BY first_word) AS DOUBLE) AS a, CAST(sum(n) OVER (PARTITION BY second_word) AS DOUBLE) AS b,
+             CAST(sum(n) OVER () AS DOUBLE) AS total FROM c),
+s AS (SELECT *, 2 * list_sum(list_transform(
+        [{'o': n, 'r': a, 'c': b}, {'o': a - n, 'r': a, 'c': total - b}, {'o': b - n, 'r': total - a, 'c': b},
+         {'o': total - a - b + n, 'r': total - a, 'c': total - b}],
+        lambda x: CASE WHEN x.o > 0 THEN x.o * ln(x.o * total / (x.r * x.c)) ELSE 0 END)) AS score FROM t)
+SELECT first_word, second_word, n, score FROM s WHERE n > 3 AND n * total > a * b AND score > 10.83"""
