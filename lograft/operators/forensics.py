@@ -21,7 +21,7 @@ def grep_lines(lines: DataFrame, needle: str) -> DataFrame:
     return lines.where(F.instr(F.col("line"), needle) > 0)
 
 
-def _has_all(text: Column, keywords: tuple[str, ...]) -> Column:
+def has_all(text: Column, keywords: tuple[str, ...]) -> Column:
     low = F.lower(text)
     cond = F.lit(True)
     for k in keywords:
@@ -69,8 +69,8 @@ def attacker_other_requests(lines: DataFrame, signature: str) -> DataFrame:
 
 def sqli_candidates(lines: DataFrame, keywords: tuple[str, ...] = SQLI_KEYWORDS) -> DataFrame:
     """Valid lines whose lower-cased request contains every keyword."""
-    pre = lines.where(_has_all(F.col("line"), keywords))
+    pre = lines.where(has_all(F.col("line"), keywords))
     log = valid_log(pre)
-    return log.where(_has_all(F.col("request"), keywords)).select(
+    return log.where(has_all(F.col("request"), keywords)).select(
         "file", "host", L.instant(F.col("time_raw")).alias("ts"), "time_raw", "request", "agent"
     )

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lograft.operators import forensics as X
+from lograft.operators import weblog as W
+from lograft.operators.attacks import attack_steps as steps_of_attacks
 from lograft.plans.common import VALID_LOG_SQL, table
 
 # The literal attack signature the reports look for.
@@ -62,3 +64,25 @@ def sqli_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
 SQLI_CANDIDATES_SQL = f"""WITH {VALID_LOG_SQL}
 SELECT host, ts, request FROM valid
 WHERE contains(lower(request), 'select') AND contains(lower(request), 'from')"""
+
+
+def attack_steps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What attacking hosts request, and in which order, more often than others
+    do, to recognise attacks early."""
+    return steps_of_attacks(W.valid_log(_lines(spark, base_dir)))
+
+
+ATTACK_STEPS_SQL = f"""WITH {VALID_LOG_SQL},
+h AS (SELECT host, epoch(ts) AS t, CASE WHEN verb IS NOT NULL THEN split_part(url, '?', 1) END AS path,
+             contains(lower(request), 'select') AND contains(lower(request), 'from') AS attack FROM valid WHERE ts IS NOT NULL),
+w AS (SELECT host, bool_or(attack) AS attacker FROM h GROUP BY 1),
+a AS (SELECT count(*) FILTER (WHERE attacker) AS attackers, count(*) FILTER (WHERE NOT attacker) AS others FROM w),
+v AS (SELECT host, attacker, path, min(t) AS first, max(t) AS last FROM h JOIN w USING (host) WHERE path IS NOT NULL GROUP BY ALL),
+k AS (SELECT path FROM v, a GROUP BY path, a.attackers HAVING count(*) FILTER (WHERE attacker) * 2 > a.attackers),
+p AS (SELECT v.host, v.attacker, v.path AS step1, h.path AS step2, min(h.t) AS t
+      FROM v JOIN h ON h.host = v.host AND h.t > v.first WHERE v.path IN (FROM k) AND h.path IN (FROM k) GROUP BY ALL),
+s AS (SELECT path AS step1, NULL AS step2, NULL AS step3, attacker FROM v WHERE path IN (FROM k)
+      UNION ALL SELECT step1, step2, NULL, attacker FROM p
+      UNION ALL SELECT step1, step2, v.path, p.attacker FROM p JOIN v ON v.host = p.host AND v.last > p.t WHERE v.path IN (FROM k)),
+c AS (SELECT step1, step2, step3, count(*) FILTER (WHERE attacker) AS attackers, count(*) FILTER (WHERE NOT attacker) AS others FROM s GROUP BY ALL)
+SELECT c.* FROM c, a WHERE c.attackers * 2 > a.attackers AND c.attackers * greatest(a.others, 1) > c.others * a.attackers"""
