@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lograft.operators import text as T
+from lograft.operators.search import search, write_index
 from lograft.plans.common import run_folder, table
 from lograft.sources.tables import save_report, sink_tsv, stage_table
 from lograft.sources.text import union_line_sources as union_sources
@@ -166,3 +167,32 @@ s AS (SELECT *, 2 * list_sum(list_transform(
          {'o': total - a - b + n, 'r': total - a, 'c': total - b}],
         lambda x: CASE WHEN x.o > 0 THEN x.o * ln(x.o * total / (x.r * x.c)) ELSE 0 END)) AS score FROM t)
 SELECT first_word, second_word, n, score FROM s WHERE n > 3 AND n * total > a * b AND score > 10.83"""
+
+
+# Searches answered from the index of all books and articles.
+PHRASE_SEARCHES = ("tha straße", "2012 09")
+WORD_SEARCHES = ("café naïve", "disk imaging")
+
+
+def search_texts(
+    spark: SparkSession, base_dir: str, phrases: tuple[str, ...] = PHRASE_SEARCHES, any_words: tuple[str, ...] = WORD_SEARCHES
+) -> DataFrame:
+    """Readers' searches over all books and articles, best matches first, from an
+    index kept for later searches (see ``operators.search``)."""
+    index = f"{run_folder(spark, 'search_texts')}/index"
+    write_index(union_sources(_books(spark, base_dir), table(spark, base_dir, "article_lines")), index)
+    return search(spark, index, phrases, any_words)
+
+
+SEARCH_TEXTS_SQL = r"""WITH t AS (
+  SELECT row_number() OVER () AS id, file, line, regexp_extract_all(lower(line), '[\p{L}0-9]+') AS w
+  FROM (SELECT file, line FROM book_lines UNION ALL SELECT file, line FROM article_lines)),
+q AS (SELECT unnest([{'s': 'tha straße', 'a': 'tha', 'b': 'straße', 'exact': true}, {'s': '2012 09', 'a': '2012', 'b': '09', 'exact': true},
+                     {'s': 'café naïve', 'a': 'café', 'b': 'naïve', 'exact': false}, {'s': 'disk imaging', 'a': 'disk', 'b': 'imaging', 'exact': false}]) AS q),
+r AS (SELECT q, ln((SELECT count(*) FROM t) / count(*) FILTER (WHERE list_contains(w, q.a))) AS ra,
+             ln((SELECT count(*) FROM t) / count(*) FILTER (WHERE list_contains(w, q.b))) AS rb FROM q, t GROUP BY q)
+SELECT q.s AS search, file, line,
+       coalesce(len(list_filter(w, lambda x: x = q.a)) * ra, 0) + coalesce(len(list_filter(w, lambda x: x = q.b)) * rb, 0) AS score
+FROM r, t
+WHERE CASE WHEN q.exact THEN contains(' ' || array_to_string(w, ' ') || ' ', ' ' || q.a || ' ' || q.b || ' ')
+           ELSE list_contains(w, q.a) OR list_contains(w, q.b) END"""
