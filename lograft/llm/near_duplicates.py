@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lograft.llm.fingerprints import resemblance, shingle_hashes
+from lograft.operators.graph import connected
 from lograft.session import read_table, run_folder
 
 SIMILARITY = 0.8
@@ -36,8 +37,10 @@ ROWS = 4
 REGISTERS = BANDS * ROWS
 # Four standard errors of the share of equal registers at the similarity.
 SLACK = 4 * (SIMILARITY * (1 - SIMILARITY) / REGISTERS) ** 0.5
-# Members of a bucket that are compared with as many others in one task.
+# Members of a bucket that are compared with as many others in one task, and the
+# shingles that they may have together, unless one text alone has more.
 BLOCK = 500
+BLOCK_SHINGLES = 2_000_000
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -160,16 +163,16 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(resemblance(F.col("_a"), F.col("_b")) >= SIMILARITY).select("a", "b")
 
 
-def unsettled(crowded: DataFrame, labels: DataFrame) -> DataFrame:
+def unsettled(crowded: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
     """``band, i, j, _row, label``: the members of buckets that hold several
     labels, dealt out so that every two blocks ``i <= j`` of a bucket meet."""
-    named = crowded.join(labels, crowded["_row"] == labels["node"], "left").select(
-        "band", "_row", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"), F.coalesce("label", "_row").alias("label")
-    )
-    mixed_bands = named.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high")
+    named = crowded.join(labels, crowded["_row"] == labels["node"], "left").select("band", "_row", F.coalesce("label", "_row").alias("label"))
+    sized = named.join(sets.select("_row", F.size("_set").alias("shingles")), "_row")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("shingles") / BLOCK_SHINGLES)).cast("int")
+    mixed_bands = sized.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"), blocks.alias("blocks")).where("low < high")
     own = F.pmod(F.hash("_row"), "blocks").alias("own")
     return (
-        named.join(mixed_bands.select("band"), "band")
+        named.join(mixed_bands.select("band", "blocks"), "band")
         .select("band", "_row", "label", own, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
         .select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "_row", "label")
     )
@@ -190,7 +193,8 @@ def with_close_registers(group: pa.Table) -> pa.Table:
 
 
 def links_between(group: pa.Table) -> pa.Table:
-    """Links ``a, b`` between members with different labels, by all shingles."""
+    """Links ``a, b`` between members with different labels, by all shingles; one
+    for each two labels, which is enough to connect them."""
     row, label, sets = group["_row"].to_numpy(), group["label"].to_numpy(), group["_set"].combine_chunks()
     sizes = sets.value_lengths().to_numpy()
     starts = np.cumsum(sizes) - sizes
@@ -201,34 +205,15 @@ def links_between(group: pa.Table) -> pa.Table:
         own[shingles[starts[i] : starts[i] + sizes[i]]] = 1
         both = np.add.reduceat(own[shingles[starts[i + 1] :]], starts[i + 1 :] - starts[i + 1])
         alike = both / (sizes[i] + sizes[i + 1 :] - both) >= SIMILARITY
-        others = row[i + 1 :][alike & (label[i + 1 :] != label[i])]
-        found.append(np.column_stack([np.full(len(others), row[i]), others]))
-    a, b = np.concatenate(found).T
+        others = i + 1 + np.flatnonzero(alike & (label[i + 1 :] != label[i]))
+        others = others[np.unique(label[others], return_index=True)[1]]
+        found.append(np.column_stack([np.full(len(others), i), others]))
+    links = np.concatenate(found)
+    _, one = np.unique(np.sort(label[links], axis=1), axis=0, return_index=True)
+    a, b = row[links[one]].T
     return pa.table({"a": a, "b": b})
 
 
-def components(links: DataFrame, folder: str, name: str) -> DataFrame:
-    """``node, label`` of every node in ``links`` (``a, b``): nodes connected
-    by links share the lowest node as their label.
-
-    In each step a node takes the lowest label among its neighbours, and then
-    that label's own label, so labels travel twice as far every time."""
-    edges = links.union(links.select("b", "a"))
-    lowest = edges.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("label"))
-    labels = staged(lowest, folder, f"{name}0")
-    step, changed = 0, True
-    while changed:
-        step += 1
-        near = edges.join(labels, edges.b == labels.node).groupBy("a").agg(F.min("label").alias("near"))
-        lower = labels.join(near, labels.node == near.a).select("node", F.col("label").alias("old"), F.least("label", "near").alias("low"))
-        target = labels.select(F.col("node").alias("low"), F.col("label").alias("jump"))
-        moved = lower.join(target, "low", "left").select("node", F.least("low", "jump").alias("label"), "old")
-        labels = staged(moved, folder, f"{name}{step}")
-        changed = not labels.where("label < old").isEmpty()
-        labels = labels.select("node", "label")
-    return labels
-
-
 def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Each row's ``id_col``, ``_digest`` (MD5 of its text), ``_class`` (the
     lowest id of its class) and ``_first``, true for one row of each class.
@@ -262,14 +247,14 @@ def near_duplicates(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rest = near.where("not main").join(via("a"), "a", "left").join(via("b"), "b", "left")
     rest = rest.where(~F.coalesce(F.col("va") == F.col("vb"), F.lit(False))).select("a", "b")
     links = staged(first.union(verified(rest, sets)), folder, "links")
-    labels = components(links, folder, "labels")
+    labels = connected(links, f"{folder}/labels")
 
-    blocks = unsettled(crowded, labels).join(texts.select("_row", "_registers"), "_row").groupBy("band", "i", "j")
+    blocks = unsettled(crowded, labels, sets).join(texts.select("_row", "_registers"), "_row").groupBy("band", "i", "j")
     close = staged(blocks.applyInArrow(with_close_registers, "_row long, band long, i int, j int, label long"), folder, "close")
     missed = close.join(sets, "_row").groupBy("band", "i", "j").applyInArrow(links_between, "a long, b long")
     missed = staged(missed.distinct(), folder, "missed")
     if not missed.isEmpty():
-        labels = components(links.union(missed), folder, "joined")
+        labels = connected(links.union(missed), f"{folder}/joined")
 
     named = copies.join(labels, copies["_row"] == labels["node"], "left").select(
         "_digest", F.coalesce("label", "_row").alias("_label")
@@ -290,8 +275,13 @@ def duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(df: DataFrame) -> DataFrame:
-    """One row of ``df`` for each class of nearly equal documents."""
+    """One row of ``df`` for each class of nearly equal documents, all its columns
+    as they were.
+
+    That is the row of the lowest ``doc_id``; of repeated rows one stays.  NULL
+    and empty texts are equal, a table without rows gives none, and a NULL
+    ``doc_id`` stays only where its class has no other."""
     kept = near_duplicates(df).where("_first").select(F.xxhash64("doc_id").alias("_key"), "_digest")
     text = F.coalesce(F.col("text"), F.lit(""))
-    keyed = df.withColumns({"_key": F.xxhash64("doc_id"), "_digest": F.md5(text)})
-    return keyed.join(kept, ["_key", "_digest"], "left_semi").dropDuplicates(["_key", "_digest"]).select(*df.columns)
+    keyed = df.select(F.struct("*").alias("row"), F.xxhash64("doc_id").alias("_key"), F.md5(text).alias("_digest"))
+    return keyed.join(kept, ["_key", "_digest"], "left_semi").dropDuplicates(["_key", "_digest"]).select("row.*")

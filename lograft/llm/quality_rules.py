@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lograft.session import read_table, run_folder
+from lograft.sources.text import spread_lines
 
 THRESHOLD = 0.3
 Condition = tuple[int, str, float]
@@ -114,13 +115,14 @@ def score_quality(
     text_col: str = "text",
     most_examples: int = 20_000,
 ) -> DataFrame:
-    """``df`` with ``_score``: how likely its text is of quality 1 by
-    ``labels`` (``doc_id, quality``).
+    """``df`` with ``_score``, in place of a column of that name: how likely its
+    text is of quality 1 by ``labels`` (``doc_id, quality``).
 
     Learning uses ``most_examples`` labelled rows at most, picked by a hash of
     their id; scoring covers every row and sees the text alone.  NULL labels
     and ids are left out of learning; NULL and empty texts are scored like any
-    other."""
+    other.  Equal texts have equal scores, repeated rows each keep theirs, and
+    where no or only one quality is labelled all scores are equal."""
     spark = df.sparkSession
     picked = (
         labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -135,7 +137,10 @@ def score_quality(
     examples = spark.read.parquet(folder).coalesce(4).persist()
     rules, intercept = fit_rules(examples)
     examples.unpersist()
-    return text_statistics(df, text_col).withColumn("_score", score_column(rules, intercept, F.col("_stats"))).drop("_stats")
+    # The caller's columns travel in one, so none can clash with those made here.
+    columns = [F.col(f"`{c}`") for c in df.columns if c != "_score"]
+    packed = df.select(F.struct(*columns).alias("_row"), F.col(f"`{text_col}`").alias("_text"))
+    return text_statistics(packed, "_text").select("_row.*", score_column(rules, intercept, F.col("_stats")).alias("_score"))
 
 
 def held_out(doc_id: Column) -> Column:
@@ -146,7 +151,7 @@ def held_out(doc_id: Column) -> Column:
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality score of every document, learned without the held-out fifth."""
     labels = read_table(spark, base_dir, "labels").where(~held_out(F.col("doc_id")))
-    scored = score_quality(read_table(spark, base_dir, "documents"), labels)
+    scored = score_quality(spread_lines(read_table(spark, base_dir, "documents").select("doc_id", "text")), labels)
     return scored.select(
         "doc_id",
         held_out(F.col("doc_id")).alias("held_out"),

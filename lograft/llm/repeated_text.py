@@ -295,7 +295,8 @@ def repeated_spans(
     placed = shared.join(marks, ["anchor", "digest"]).select(
         "_a", "_b", F.transform("spans", lambda s: s + F.col("start").cast("int")).alias("spans")
     )
-    return texts, staged(placed.groupBy("_a", "_b").agg(F.flatten(F.collect_list("spans")).alias("spans")), folder, "spans")
+    # Equal rows have equal spans, which are needed once.
+    return texts, staged(placed.groupBy("_a", "_b").agg(F.flatten(F.collect_set("spans")).alias("spans")), folder, "spans")
 
 
 def remove_repeats(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW) -> DataFrame:

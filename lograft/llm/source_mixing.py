@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lograft.session import read_table, run_folder
+from lograft.sources.text import spread_lines
 
 BINS = 4096
 
@@ -58,27 +59,32 @@ def mix_sources(
     source_col: str = "source",
     key_cols: Sequence[str] = ("doc_id",),
     seed: int = 0,
+    quality: Column | None = None,
 ) -> DataFrame:
     """Every row of ``df`` with ``_size`` (words), ``_source_size``,
     ``_target`` (words to take from its source) and ``_copies`` (how often the
-    mix takes the row).
+    mix takes the row), in place of columns of these names.
+
+    ``quality``, a column above 0, makes a row that much likelier to be taken;
+    without it, a cheap look at the words decides.
 
     A source takes whole rows; the one at which the rest is reached is taken
     if at least half of it fits, so a source misses its target by at most half
-    a document.  NULL sources are a source; rows with equal ids and texts draw
-    equal keys and are taken together; empty texts have size 0; a table without
-    rows gives none.  The sizes are kept as a table, so texts are read twice,
+    a document.  NULL sources are a source.  Rows with equal ids and texts draw
+    equal keys; where the rest is reached among them, chance takes as many of
+    them as are missing.  Empty texts have size 0; a table without rows gives none.  The sizes are kept as a table, so texts are read twice,
     and only one row per source is gathered on the driver."""
     spark = df.sparkSession
     text = F.col(f"`{text_col}`")
     drawn = F.xxhash64(F.lit(seed), *[F.col(f"`{k}`") for k in key_cols], text)
     uniform = (F.shiftrightunsigned(drawn, 11) + 0.5) / float(2**53)
-    sized = (
-        df.withColumn("_size", count_words(text))
-        .withColumn("_key", -F.log(uniform) / plain_text_weight(text, F.col("_size")))
-        .withColumn("_bin", F.floor((1 - F.exp(-F.col("_key"))) * BINS).cast("int"))
-        .withColumn("_source", F.col(f"`{source_col}`"))
+    # The caller's columns travel in one, so none can clash with those made here.
+    columns = [F.col(f"`{c}`") for c in df.columns if c not in ("_size", "_source_size", "_target", "_copies")]
+    weight = plain_text_weight(text, count_words(text)) if quality is None else quality
+    drawn_keys = df.select(
+        F.struct(*columns).alias("_row"), F.col(f"`{source_col}`").alias("_source"), count_words(text).alias("_size"), (-F.log(uniform) / weight).alias("_key")
     )
+    sized = drawn_keys.withColumn("_bin", F.floor((1 - F.exp(-F.col("_key"))) * BINS).cast("int"))
     folder = run_folder(spark, "source_mixing")
     sized.select("_source", "_bin", "_key", "_size").write.parquet(folder)
     sizes = spark.read.schema("_source string, _bin int, _key double, _size long").parquet(folder)
@@ -102,22 +108,28 @@ def mix_sources(
     )
     cuts = {r._source: (r._bin, r.left) for r in cuts.collect()}
     at_cut = with_plan(sizes, [(s, *c) for s, c in cuts.items()], "cut int, left double").where("_bin = cut")
-    earlier = Window.partitionBy("_source").orderBy("_key", "_size").rowsBetween(Window.unboundedPreceding, -1)
-    fits = F.coalesce(F.sum("_size").over(earlier), F.lit(0)) + F.col("_size") / 2 <= F.col("left")
-    last = at_cut.withColumn("fits", fits).where("fits").groupBy("_source").agg(F.max("_key").alias("key"))
-    last = {r._source: r.key for r in last.collect()}
-
-    plan = [(s, n, targets[s], epochs[s], cuts.get(s, (0,))[0], last.get(s, -1.0)) for s, n in totals.items()]
-    placed = with_plan(sized, plan, "_source_size long, _target double, _epochs int, _cut int, _last double")
-    taken = (F.col("_bin") < F.col("_cut")) | ((F.col("_bin") == F.col("_cut")) & (F.col("_key") <= F.col("_last")))
+    # Equal keys are equal rows, or as good as: one line for each key.
+    ties = at_cut.groupBy("_source", "_key", "left").agg(F.count("*").alias("n"), F.sum("_size").alias("words"))
+    earlier = Window.partitionBy("_source").orderBy("_key").rowsBetween(Window.unboundedPreceding, -1)
+    missing = F.col("left") - F.coalesce(F.sum("words").over(earlier), F.lit(0))
+    # How many of them fit, the last one if at least half of it does.
+    fit = F.least(F.floor(F.coalesce(F.try_divide(missing * F.col("n"), F.col("words")), F.col("n")) + 0.5), "n")
+    last = ties.withColumn("fit", fit).where("fit > 0").groupBy("_source").agg(F.max_by(F.struct("_key", F.col("fit") / F.col("n")), "_key").alias("last"))
+    last = {r._source: tuple(r.last) for r in last.collect()}
+
+    plan = [(s, n, targets[s], epochs[s], cuts.get(s, (0,))[0], *last.get(s, (-1.0, 0.0))) for s, n in totals.items()]
+    placed = with_plan(sized, plan, "_source_size long, _target double, _epochs int, _cut int, _last double, _share double")
+    key, at_last = F.col("_key"), F.col("_key") == F.col("_last")
+    taken = (F.col("_bin") < F.col("_cut")) | ((F.col("_bin") == F.col("_cut")) & ((key < F.col("_last")) | (at_last & (F.rand(seed) < F.col("_share")))))
     copies = (F.col("_epochs") + taken.cast("int")).alias("_copies")
-    return placed.select(*[F.col(f"`{c}`") for c in df.columns], "_size", "_source_size", "_target", copies)
+    return placed.select("_row.*", "_size", "_source_size", "_target", copies)
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that a mix of one and a half corpus sizes takes from each document,
     sources weighing 3, 1 and 2 in turn."""
-    mixed = mix_sources(read_table(spark, base_dir, "documents"), weights=(3, 1, 2))
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "source")
+    mixed = mix_sources(spread_lines(docs), weights=(3, 1, 2))
     return mixed.select(
         "doc_id",
         F.col("_size").alias("size"),

@@ -90,3 +90,9 @@ def test_registers_estimate_the_similarity():
     registers = prob_minhash(np.repeat([0, 1, 2], [1000, 1000, 1]), np.concatenate([a, b, a[:1]]), 3)
     assert abs((registers[0] == registers[1]).mean() - 800 / 1200) < 0.13
     assert set(registers[2]) == {a[0]}
+
+
+def test_equal_rows_and_columns_named_like_internal_ones(spark):
+    rows = [(1, "one text in a thousand copies", "k", "d", "r")] * 1000 + [(2, "another text that stands alone", "k", "d", "r")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, _key string, _digest string, row string")
+    assert sorted(map(tuple, drop_near_duplicates(df).collect())) == sorted(set(rows))

@@ -1,11 +1,13 @@
 """Learned rules separate held-out texts and hold for odd ones."""
 
+import math
+import operator
 import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from lograft.llm.quality_rules import document_quality, fit_rules, score_quality, text_statistics, tree_rules
+from lograft.llm.quality_rules import document_quality, fit_rules, score_column, score_quality, text_statistics, tree_rules
 
 
 def test_reads_the_paths_of_a_tree():
@@ -64,3 +66,19 @@ def test_accuracy_on_held_out_documents(spark):
     held = document_quality(spark, base).where("held_out").join(labels, "doc_id").where("quality is not null")
     right = held.agg(F.avg((F.col("predicted") == F.col("quality")).cast("double"))).first()[0]
     assert right >= 0.95
+
+
+def test_scores_agree_with_the_rules_applied_one_by_one(corpus):
+    stats = text_statistics(corpus.withColumnRenamed("quality", "label")).select("label", "_stats")
+    rules, intercept = fit_rules(stats)
+    assert rules
+    signs = {"<=": operator.le, ">": operator.gt}
+    for r in stats.select("_stats", score_column(rules, intercept, F.col("_stats")).alias("score")).collect():
+        fired = [weight for rule, weight in rules if all(signs[sign](r._stats[feature], bound) for feature, sign, bound in rule)]
+        assert r.score == pytest.approx(1 / (1 + math.exp(-intercept - sum(fired))))
+
+
+def test_columns_named_like_internal_ones_stay(spark, corpus):
+    named = corpus.select("doc_id", "text", F.lit("a").alias("_stats"), F.lit("b").alias("_parts"), F.lit("c").alias("_row"), F.lit("d").alias("_text"))
+    rows = score_quality(named, corpus).collect()
+    assert {tuple(r)[2:6] for r in rows} == {tuple("abcd")} and all(0 <= r._score <= 1 for r in rows)

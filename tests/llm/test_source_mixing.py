@@ -1,8 +1,10 @@
 """Mixes meet their targets, take whole epochs first and agree when repeated."""
 
+import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from lograft.llm.source_mixing import mix_sources, share_out
 
@@ -45,3 +47,30 @@ def test_reruns_agree_whatever_the_partitions(corpus):
 
 def test_no_rows(corpus):
     assert mix_sources(corpus.limit(0), (1,)).collect() == []
+
+
+def test_agrees_with_sorting_all_keys_and_adding_up(spark):
+    rows = [(i, " ".join(["word"] * (1 + i * 7919 % 60)), "ab"[i % 3 > 0], 1.0 + i % 4, "x") for i in range(600)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, source string, good double, _key string")
+    drawn = df.select("*", F.shiftrightunsigned(F.xxhash64(F.lit(0), "doc_id", "text"), 11).alias("drawn")).collect()
+    mixed = mix_sources(df, (3, 1), quality=F.col("good")).collect()
+    assert {r._key for r in mixed} == {"x"}
+    found = {r.doc_id: r._copies for r in mixed}
+    for source in "ab":
+        own = [r for r in drawn if r.source == source]
+        total, target = sum(len(r.text.split()) for r in own), next(r._target for r in mixed if r.source == source)
+        rest, want = target % total, {}
+        for r in sorted(own, key=lambda r: -math.log((r.drawn + 0.5) / 2**53) / r.good):
+            size = len(r.text.split())
+            want[r.doc_id] = int(target // total) + (rest >= size / 2)
+            rest = rest - size if rest >= size / 2 else -1
+        assert {i: found[i] for i in want} == want
+
+
+def test_equal_rows_do_not_overshoot_the_target(spark):
+    equal = [(1, " ".join(["same"] * 50), "a")] * 1000
+    rows = equal + [(10 + i, " ".join(["own"] * 50), "a") for i in range(1000)]
+    for seed in range(4):
+        mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string"), (1,), total_share=0.6, seed=seed)
+        taken = mixed.agg(F.sum(F.col("_copies") * F.col("_size"))).first()[0]
+        assert abs(taken - 60_000) < 3_000
