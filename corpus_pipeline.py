@@ -23,7 +23,8 @@ END_ID = 2
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the learned quality rules don't reject."""
-    return score_quality(docs, read_table(spark, base_dir, "labels")).where(F.col("_score") >= THRESHOLD).drop("_score")
+    packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    return score_quality(packed, read_table(spark, base_dir, "labels")).where(F.col("_score") >= THRESHOLD).select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -38,8 +39,8 @@ def keep_clean_of_benchmark(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them: once per epoch."""
-    mixed = mix_sources(docs, weights=(3, 1, 2))
-    return mixed.select(*[F.col(f"`{c}`") for c in docs.columns], F.explode(F.array_repeat(F.lit(0), F.col("_copies"))).alias("_")).drop("_")
+    mixed = mix_sources(docs.select("doc_id", "text", "source", F.struct("*").alias("row")), weights=(3, 1, 2))
+    return mixed.select(F.explode(F.array_repeat("row", F.col("_copies"))).alias("row")).select("row.*")
 
 
 def write_ids(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
