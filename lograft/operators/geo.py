@@ -1,28 +1,28 @@
 """IP geolocation: CIDR blocks as numeric ranges, longest-prefix lookup of
 addresses, and exact-address country lists.
 
-Longest-prefix lookup without a range join
--------------------------------------------
-A block ``net/len`` holds address ``ip`` exactly when
-``ip >> (32 - len) == net >> (32 - len)``.  For each prefix length in use
-(at most 33, read from the block table) the addresses probe the blocks of that
-length with an equi-join on that key.  The probes run from the longest length
-down and the first hit wins, which is the narrowest containing block.
-
-When the block table is within the broadcast bound, every probe is a
-broadcast hash join on the map side: the fact rows are never shuffled, and a
-hot address costs nothing extra.  Above the bound, the distinct addresses are
-expanded over the lengths, joined with a shuffle and reduced with
-``max_by``; the hits then join back to that address map.
+Longest-prefix lookup as one range join
+---------------------------------------
+Blocks nest, and the narrowest one that holds an address decides.  So the block
+table is flattened once into ranges that don't overlap, each with its narrowest
+block: between two points where any block begins or ends, that is the same for
+all addresses.  A range is listed under every bucket of 2^16 addresses that it
+touches, and an address is looked up in its own bucket.
+
+When the ranges are within the broadcast bound, that is one hash join on the map
+side: the fact rows are never shuffled, and a hot address costs nothing extra.
+Above the bound the distinct addresses are looked up with a shuffle, and the hits
+join back to them.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lograft.functions import ipv4
-from lograft.session import DEFAULT_BROADCAST_BYTES, is_small, run_folder
+from lograft.session import DEFAULT_BROADCAST_BYTES, run_folder, text_bytes
 from lograft.sources.tables import stage_table
 
 
@@ -63,109 +63,103 @@ def blocks_with_countries(blocks: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def _block_countries(blocks: DataFrame, locations: DataFrame) -> DataFrame:
-    """Valid blocks keyed for probing, with the country of their location
-    (NULL for a NULL or unknown geoname_id).  One row per (prefix_len, key)."""
-    loc = locations.select("geoname_id", F.col("country_name").alias("country"))
+def flat_ranges(blocks: DataFrame, locations: DataFrame) -> DataFrame:
+    """ip_start, ip_end, network, geoname_id, country: all addresses in some
+    block, as ranges that don't overlap, with the narrowest block of each.  Of
+    several blocks with the same addresses the greatest location id decides;
+    ``country`` is NULL for a NULL or unknown one.
+
+    Ranges are cut at every 2^24 addresses as well, which spreads the work."""
     parsed = parse_blocks(blocks)
-    keyed = parsed.select(
-        "prefix_len",
-        ipv4.prefix_key(F.col("ip_start"), F.col("prefix_len")).alias("key"),
-        "network",
-        "geoname_id",
-    )
-    # Of several blocks with the same addresses the greatest location id decides.
+    edges = parsed.select(F.explode(F.array("ip_start", F.col("ip_end") + 1)).alias("ip_start")).where(F.col("ip_start") < 2**32)
+    cuts = edges.union(parsed.sparkSession.range(256).select(F.shiftleft("id", 24).alias("ip_start"))).distinct()
+    in_order = Window.partitionBy(F.shiftright("ip_start", 24)).orderBy("ip_start")
+    last = F.coalesce(F.lead("ip_start").over(in_order), F.shiftleft(F.shiftright("ip_start", 24) + 1, 24)) - 1
+
+    keyed = parsed.select("prefix_len", ipv4.prefix_key(F.col("ip_start"), F.col("prefix_len")).alias("key"), "network", "geoname_id")
     rank = F.struct(F.col("geoname_id").isNotNull(), "geoname_id", "network")
-    one = keyed.groupBy("prefix_len", "key").agg(F.max_by(F.struct("network", "geoname_id"), rank).alias("b"))
-    return one.select("prefix_len", "key", "b.network", "b.geoname_id").join(loc, "geoname_id", "left")
+    keyed = keyed.groupBy("prefix_len", "key").agg(F.max_by(F.struct("network", "geoname_id"), rank).alias("block"))
+    stretches = cuts.withColumn("ip_end", last)
+    around = stretches.select("*", F.explode(F.sequence(F.lit(0), F.lit(32))).alias("prefix_len"))
+    around = around.withColumn("key", ipv4.prefix_key(F.col("ip_start"), F.col("prefix_len")))
+    narrowest = around.join(keyed, ["prefix_len", "key"]).groupBy("ip_start", "ip_end").agg(F.max_by("block", "prefix_len").alias("block"))
+    countries = locations.select("geoname_id", F.col("country_name").alias("country"))
+    return narrowest.select("ip_start", "ip_end", "block.*").join(countries, "geoname_id", "left").select("ip_start", "ip_end", "network", "geoname_id", "country")
 
 
-def prepare_blocks(blocks: DataFrame, locations: DataFrame, path: str) -> DataFrame:
-    """Writes the keyed block table (prefix_len, key, network, geoname_id,
-    country) to ``path``, partitioned by prefix length, and returns it.  The
-    lookups below read it; a fixed block list can be prepared once and reused."""
-    return stage_table(_block_countries(blocks, locations), path, partition_by=("prefix_len",))
+BUCKET_BITS = 16
+
+
+def _in_buckets(ranges: DataFrame, bits: int) -> DataFrame:
+    """``ranges`` with ``_bucket``, once for each one that they touch."""
+    buckets = F.sequence(F.shiftright("ip_start", 32 - bits), F.shiftright("ip_end", 32 - bits))
+    return ranges.select(F.explode(buckets).alias("_bucket"), "*")
+
+
+# Flattened block tables of this process: where each is and its size as text.
+_prepared: dict[tuple, tuple[str, int]] = {}
+
+
+def _files_of(table: DataFrame) -> tuple | None:
+    """What ``table`` reads: its plan, and path, size and time of its files; None
+    where it isn't read from files."""
+    if not table.inputFiles():
+        return None
+    try:
+        files = table.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct().collect()
+    except AnalysisException:  # made from files, but no longer their rows
+        return None
+    return table.semanticHash(), *sorted(map(tuple, files))
+
+
+def prepare_ranges(blocks: DataFrame, locations: DataFrame) -> tuple[DataFrame, int]:
+    """The flattened blocks in buckets, kept as a table, and its size in bytes.
+
+    Later lookups of the same session use that table again, as long as the files
+    of ``blocks`` and ``locations`` have not changed."""
+    spark = blocks.sparkSession
+    files = _files_of(blocks), _files_of(locations)
+    key = (spark.sparkContext.applicationId, *files)
+    if None in files or key not in _prepared:
+        path = f"{run_folder(spark, 'block_ranges')}/table"
+        table = stage_table(_in_buckets(flat_ranges(blocks, locations), BUCKET_BITS), path)
+        size = text_bytes(table)
+        if None in files:
+            return table, size
+        _prepared[key] = path, size
+    path, size = _prepared[key]
+    fields = "_bucket long, ip_start long, ip_end long, network string, geoname_id long, country string"
+    return spark.read.schema(fields).parquet(path), size
+
+
+def _join_buckets(df: DataFrame, by_bucket: DataFrame, host_col: str, bits: int, how: str) -> DataFrame:
+    probe = df.withColumn("_ip", ipv4.ipv4_to_long(F.col(host_col)))
+    inside = F.col("_ip").between(F.col("_start"), F.col("_end"))
+    return probe.join(by_bucket, (F.shiftright("_ip", 32 - bits) == F.col("_bucket")) & inside, how).drop("_ip", "_bucket", "_start", "_end")
 
 
 def locate(
     df: DataFrame,
-    blocks: DataFrame | None = None,
-    locations: DataFrame | None = None,
+    blocks: DataFrame,
+    locations: DataFrame,
     host_col: str = "host",
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
-    prepared: DataFrame | None = None,
 ) -> DataFrame:
     """Adds ``network``, ``geoname_id``, ``country`` and ``located`` to each row
     of ``df`` by the narrowest block containing its IPv4 ``host_col``.
 
     ``located`` is true when some block contains the address; ``country`` is
     NULL when none does, when the host is not IPv4, or when the winning block's
-    location is NULL or unknown.  Row count and order of ``df`` are kept.
-    Give either ``blocks`` and ``locations`` or a ``prepared`` block table.
-    """
-    table = prepared
-    if table is None:
-        # Write the keyed dimension once to the shared folder; the size check
-        # and every probe then read that small Parquet table.
-        table = prepare_blocks(blocks, locations, f"{run_folder(df.sparkSession, 'block_keys')}/table")
-    if not is_small(table, max_broadcast_bytes):
-        return _locate_by_address_map(df, table, host_col)
-    lengths = sorted(
-        (r[0] for r in table.select("prefix_len").distinct().collect()), reverse=True
-    )
-    ip = ipv4.ipv4_to_long(F.col(host_col))
-    out = df.withColumn("_ip", ip)
-    hits = []
-    for length in lengths:
-        probe = table.where(F.col("prefix_len") == length).select(
-            F.col("key").alias(f"_k{length}"),
-            F.struct("network", "geoname_id", "country").alias(f"_b{length}"),
-        )
-        out = out.join(
-            F.broadcast(probe),
-            ipv4.prefix_key(F.col("_ip"), length) == F.col(f"_k{length}"),
-            "left",
-        )
-        hits.append(F.col(f"_b{length}"))
-    winner = F.coalesce(*hits) if hits else F.lit(None).cast("struct<network:string,geoname_id:bigint,country:string>")
-    out = out.withColumn("_win", winner)
-    drop = ["_ip", *[f"_k{n}" for n in lengths], *[f"_b{n}" for n in lengths]]
-    return out.drop(*drop).select(
-        *df.columns,
-        F.col("_win.network").alias("network"),
-        F.col("_win.geoname_id").alias("geoname_id"),
-        F.col("_win.country").alias("country"),
-        F.col("_win").isNotNull().alias("located"),
-    )
-
-
-def _locate_by_address_map(df: DataFrame, table: DataFrame, host_col: str) -> DataFrame:
-    """Shuffle-based lookup for block tables too large to broadcast."""
-    lengths = [r[0] for r in table.select("prefix_len").distinct().collect()]
-    hosts = (
-        df.select(F.col(host_col).alias("_host"))
-        .distinct()
-        .withColumn("_ip", ipv4.ipv4_to_long(F.col("_host")))
-        .where(F.col("_ip").isNotNull())
-    )
-    cand = hosts.select(
-        "_host",
-        F.explode(
-            F.array(*[F.struct(F.lit(n).alias("prefix_len"), ipv4.prefix_key(F.col("_ip"), n).alias("key")) for n in lengths])
-        ).alias("c"),
-    ).select("_host", "c.prefix_len", "c.key")
-    matched = cand.join(table, ["prefix_len", "key"])
-    best = matched.groupBy("_host").agg(
-        F.max_by(F.struct("network", "geoname_id", "country"), "prefix_len").alias("_win")
-    )
-    out = df.join(best, F.col(host_col) == F.col("_host"), "left")
-    return out.select(
-        *df.columns,
-        F.col("_win.network").alias("network"),
-        F.col("_win.geoname_id").alias("geoname_id"),
-        F.col("_win.country").alias("country"),
-        F.col("_win").isNotNull().alias("located"),
-    )
+    location is NULL or unknown.  Every row of ``df`` is kept once."""
+    table, size = prepare_ranges(blocks, locations)
+    found = F.struct("network", "geoname_id", "country").alias("_block")
+    table = table.select("_bucket", F.col("ip_start").alias("_start"), F.col("ip_end").alias("_end"), found)
+    if size <= max_broadcast_bytes:
+        out = _join_buckets(df, F.broadcast(table), host_col, BUCKET_BITS, "left")
+    else:
+        hosts = df.select(F.col(host_col).alias("_host")).distinct()
+        out = df.join(_join_buckets(hosts, table, "_host", BUCKET_BITS, "inner"), F.col(host_col) == F.col("_host"), "left")
+    return out.select(*df.columns, "_block.*", F.col("_block").isNotNull().alias("located"))
 
 
 def geolocate_hosts(hosts: DataFrame, blocks: DataFrame, locations: DataFrame) -> DataFrame:
@@ -200,7 +194,7 @@ def join_ip_range(
     df: DataFrame,
     ranges: DataFrame,
     host_col: str = "host",
-    bucket_bits: int = 16,
+    bucket_bits: int = BUCKET_BITS,
     how: str = "left",
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
@@ -212,37 +206,19 @@ def join_ip_range(
     probes its own bucket with an equi-join and ``between`` keeps the range
     that contains it.  The bucketed table is broadcast when within the bound,
     otherwise the join shuffles on the bucket."""
-    shift = 32 - bucket_bits
     extra = [c for c in ranges.columns if c not in ("ip_start", "ip_end")]
-    by_bucket = ranges.select(
-        F.explode(F.sequence(F.shiftright("ip_start", shift), F.shiftright("ip_end", shift))).alias("_bucket"),
-        F.col("ip_start").alias("_start"),
-        F.col("ip_end").alias("_end"),
-        *extra,
-    )
-    if is_small(by_bucket, max_broadcast_bytes):
+    by_bucket = _in_buckets(ranges, bucket_bits).select("_bucket", F.col("ip_start").alias("_start"), F.col("ip_end").alias("_end"), *extra)
+    if text_bytes(by_bucket) <= max_broadcast_bytes:
         by_bucket = F.broadcast(by_bucket)
-    probe = df.withColumn("_ip", ipv4.ipv4_to_long(F.col(host_col)))
-    cond = (F.shiftright(F.col("_ip"), shift) == F.col("_bucket")) & F.col("_ip").between(
-        F.col("_start"), F.col("_end")
-    )
-    return probe.join(by_bucket, cond, how).drop("_ip", "_bucket", "_start", "_end")
+    return _join_buckets(df, by_bucket, host_col, bucket_bits, how)
 
 
 def country_ranges(blocks: DataFrame, locations: DataFrame) -> DataFrame:
     """ip_start, ip_end, country: nested blocks flattened into the longest runs
     of consecutive addresses with one country.  Addresses without a country
-    are in no range, and ranges never overlap.
-
-    Between the points where any block begins or ends, all addresses have the
-    same narrowest block, so one address of each stretch is located.  Stretches
-    are cut at every 2^24 addresses to spread the work, and joined again."""
-    parsed = parse_blocks(blocks)
-    cuts = _range_starts(parsed).distinct()
-    in_order = Window.partitionBy(F.shiftright("ip_start", 24)).orderBy("ip_start")
-    last = F.coalesce(F.lead("ip_start").over(in_order), F.shiftleft(F.shiftright("ip_start", 24) + 1, 24)) - 1
-    stretches = cuts.select("ip_start", last.alias("ip_end"), ipv4.long_to_ipv4(F.col("ip_start")).alias("host"))
-    located = locate(stretches, blocks, locations).where(F.col("country").isNotNull()).select("ip_start", "ip_end", "country")
+    are in no range, and ranges never overlap."""
+    table, _ = prepare_ranges(blocks, locations)
+    located = table.where("country is not null").select("ip_start", "ip_end", "country").distinct()
     same = Window.partitionBy("country").orderBy("ip_start")
     joined = located.withColumn("new", F.coalesce(F.lag("ip_end").over(same) + 1 != F.col("ip_start"), F.lit(True)).cast("int"))
     return (
@@ -253,13 +229,6 @@ def country_ranges(blocks: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
-def _range_starts(parsed: DataFrame) -> DataFrame:
-    """Every address at which a block begins, or the addresses after one do."""
-    edges = parsed.select(F.explode(F.array("ip_start", F.col("ip_end") + 1)).alias("ip_start")).where(F.col("ip_start") < 2**32)
-    wide = parsed.sparkSession.range(256).select(F.shiftleft("id", 24).alias("ip_start"))
-    return edges.union(wide)
-
-
 def range_traffic(log: DataFrame, ranges: DataFrame) -> DataFrame:
     """``ranges`` with the distinct ``addresses`` and ``hits`` of the log hosts
     in each, 0 without traffic."""

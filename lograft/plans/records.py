@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lograft.operators import records as R
 from lograft.operators import relational as Rel
 from lograft.plans.common import run_folder, table
-from lograft.sources.tables import save_report, stage_table
+from lograft.sources.tables import save_report, scan_delimited, stage_table
 
 # ---------------------------------------------------------------- articles
 
@@ -169,3 +169,14 @@ def sorted_values_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
 
 SORTED_VALUES_BY_KEY_SQL = """SELECT label, coalesce(list_sort(list(value) FILTER (WHERE value IS NOT NULL)), []) AS values
 FROM readings GROUP BY 1"""
+
+
+def colours_by_element(spark: SparkSession, folder: str) -> DataFrame:
+    """name, colour, observations: how often each element was seen in each
+    colour, from the files ``names.txt`` and ``observations.txt`` in ``folder``.
+    An element with several names counts under the greatest."""
+    named = scan_delimited(spark, f"{folder}/names.txt", ", ", "element_id string, name string")
+    seen = scan_delimited(spark, f"{folder}/observations.txt", ", ", "obs_id string, element_id string, colour string")
+    names = named.groupBy("element_id").agg(F.max("name").alias("name"))
+    colour = F.lower(F.trim("colour")).alias("colour")
+    return seen.where("colour is not null").join(names, "element_id").groupBy("name", colour).agg(F.count("*").alias("observations"))

@@ -9,6 +9,7 @@ from lograft.operators import text as T
 from lograft.operators.search import search, write_index
 from lograft.plans.common import run_folder, table
 from lograft.sources.tables import save_report, sink_tsv, stage_table
+from lograft.sources.text import scan_text_lines
 from lograft.sources.text import union_line_sources as union_sources
 
 # Stop words of the frequent-word report, and its threshold.
@@ -196,3 +197,8 @@ SELECT q.s AS search, file, line,
 FROM r, t
 WHERE CASE WHEN q.exact THEN contains(' ' || array_to_string(w, ' ') || ' ', ' ' || q.a || ' ' || q.b || ' ')
            ELSE list_contains(w, q.a) OR list_contains(w, q.b) END"""
+
+
+def text_file_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, words and bytes of the text files at any depth under ``folder``."""
+    return T.text_stats(scan_text_lines(spark, folder, recursive=True))

@@ -55,8 +55,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def is_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
-    """True when the rows of ``df``, written as text, take at most ``max_bytes``:
-    the check before a table is broadcast by choice and not by Spark's own."""
-    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= max_bytes
+def text_bytes(df: DataFrame) -> int:
+    """Size of the rows of ``df`` written as text: the check before a table is
+    broadcast by choice and not by Spark's own."""
+    return df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

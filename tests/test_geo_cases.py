@@ -116,3 +116,21 @@ def test_country_ranges_agree_with_locating_every_edge(spark):
     got = {r.ip_start: (r.addresses, r.hits) for r in G.range_traffic(log, G.country_ranges(blocks, loc)).collect()}
     assert got.pop((10 << 24) + (1 << 16)) == (2, 4)
     assert len(got) == 6 and set(got.values()) == {(0, 0)}
+
+
+def test_prepared_blocks_are_used_until_their_files_change(spark, tmp_path):
+    hosts = spark.createDataFrame([("10.1.1.1",)], "host string")
+    loc = spark.createDataFrame(LOCATIONS, "geoname_id bigint, country_name string")
+    loc.write.parquet(f"{tmp_path}/loc")
+
+    def country(network, geoname_id, where="true"):
+        if network:
+            spark.createDataFrame([(network, geoname_id)], "network string, geoname_id bigint").write.mode("overwrite").parquet(f"{tmp_path}/blocks")
+        before = len(G._prepared)
+        found = G.locate(hosts, spark.read.parquet(f"{tmp_path}/blocks").where(where), spark.read.parquet(f"{tmp_path}/loc")).first().country
+        return found, len(G._prepared) - before
+
+    assert country("10.0.0.0/8", 1) == ("Aland", 1)
+    assert country(None, None) == ("Aland", 0)
+    assert country("10.0.0.0/8", 2) == ("Bland", 1)
+    assert country(None, None, "geoname_id = 9") == (None, 1)

@@ -92,7 +92,7 @@ def test_quoted_csv_and_text_table(spark):
 
 
 def test_size_check_before_a_broadcast(spark):
-    from lograft.session import is_small
+    from lograft.session import text_bytes
 
     rows = spark.range(10)  # ten rows like {"id":0}, eight bytes each
-    assert is_small(rows, 80) and not is_small(rows, 79) and is_small(rows.limit(0), 0)
+    assert text_bytes(rows) == 80 and text_bytes(rows.limit(0)) == 0
