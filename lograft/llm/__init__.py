@@ -12,7 +12,10 @@ it to the tables under a folder:
 * ``quality_rules``      - a learned quality score made of readable rules;
 * ``near_duplicates``    - classes of nearly equal documents;
 * ``token_files``        - token-id files with compact document boundaries;
-* ``source_mixing``      - samples that meet target shares per source.
+* ``source_mixing``      - samples that meet target shares per source;
+* ``html_text``          - articles of web pages;
+* ``vector_codes``       - vectors as one byte per part;
+* ``fill_in_middle``     - texts rearranged for fill-in-the-middle training.
 
 Functions defined here run in Python workers; they are shipped by value, so
 executors need not have this package installed."""
