@@ -11,7 +11,7 @@ import importlib
 
 from pyspark.sql import SparkSession
 
-PLAN_MODULES = ("weblog", "forensics", "geo", "text", "payroll", "records", "custom", "streams")
+PLAN_MODULES = ("weblog", "forensics", "geo", "text", "payroll", "records", "custom", "streams", "traffic")
 
 
 def reports() -> dict:

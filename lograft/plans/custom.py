@@ -28,12 +28,13 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def approx_distinct_hosts_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct hosts per local day (mergeable HLL sketches)."""
     log = W.valid_log(table(spark, base_dir, "access_log"))
-    return K.approx_distinct(log, L.local_date(F.col("time_raw")).alias("date"), "host", "hosts")
+    hosts = K.approx_distinct(log, L.local_date(F.col("time_raw")).alias("date"), "host", "hosts")
+    return hosts.where(F.col("date").isNotNull())
 
 
 # Exact distinct hosts per day: the figure the estimates are held against.
 EXACT_DISTINCT_HOSTS_BY_DAY_SQL = f"""WITH {VALID_LOG_SQL}
-SELECT local_date AS date, count(DISTINCT host) AS hosts FROM valid GROUP BY 1"""
+SELECT local_date AS date, count(DISTINCT host) AS hosts FROM valid WHERE local_date IS NOT NULL GROUP BY 1"""
 
 
 def approx_top_hosts(spark: SparkSession, base_dir: str, fraction: float = 0.01) -> DataFrame:

@@ -255,14 +255,13 @@ def status_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     dashboards."""
     log = _valid(spark, base_dir)
     klass = F.concat(F.floor(F.col("status") / 100).cast("string"), F.lit("xx"))
-    return log.groupBy(L.local_date(F.col("time_raw")).alias("date"), klass.alias("status_class")).agg(
-        F.count(F.lit(1)).alias("hits")
-    )
+    days = log.groupBy(L.local_date(F.col("time_raw")).alias("date"), klass.alias("status_class")).agg(F.count(F.lit(1)).alias("hits"))
+    return days.where(F.col("date").isNotNull())
 
 
 STATUS_BY_DAY_SQL = f"""WITH {VALID_LOG_SQL}
 SELECT local_date AS date, CAST(status // 100 AS VARCHAR) || 'xx' AS status_class, count(*) AS hits
-FROM valid GROUP BY 1, 2"""
+FROM valid WHERE local_date IS NOT NULL GROUP BY 1, 2"""
 
 
 def top_referrer_hosts(spark: SparkSession, base_dir: str, k: int = 20) -> DataFrame:

@@ -3,13 +3,19 @@ which are damaged, and their lines."""
 
 from __future__ import annotations
 
+import sys
 import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Functions that run in Python workers are shipped by value, so executors need
+# not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Node and day in the path of a daily log.
 LOG_FILE = r"(?:^|/)([^/]+)/access\.log-(\d{8})\.gz$"
 

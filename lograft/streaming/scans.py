@@ -8,10 +8,12 @@ passed them, and a timer wakes the host up then."""
 
 from __future__ import annotations
 
+import sys
 from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +23,10 @@ from lograft.functions import logline as L
 from lograft.operators.weblog import valid_log
 from lograft.sources.logfiles import log_date
 
+# Functions that run in Python workers are shipped by value, so executors need
+# not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Lines of a day arrive in the files of that day and the next, in clocks up to 18
 # hours ahead of or behind UTC; in UTC, none comes later than this after another.
 LATEST = "4 days"
