@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -81,6 +80,11 @@ def score_hosts(hosts: DataFrame, folds: int = 5) -> DataFrame:
     features = VectorAssembler(inputCols=list(BEHAVIOUR), outputCol="features")
     rows = features.transform(hosts.withColumn("label", F.col("bot").cast("double")))
     model = LogisticRegression(maxIter=50, regParam=1e-3).fit(rows.where("NOT held_out").coalesce(len(counts) * 4))
-    plain = model.transform(rows).withColumn("p", vector_to_array("probability")[1])
+    # The weights as a column: a fitted model holds on to its session, which not
+    # every session lets tasks be sent with.
+    total = F.lit(float(model.intercept))
+    for name, weight in zip(BEHAVIOUR, model.coefficients):
+        total += F.col(name) * float(weight)
+    plain = hosts.withColumn("p", 1 / (1 + F.exp(-total)))
     declare = plain.where("held_out AND bot").select(F.avg("p")).first()[0]
     return plain.withColumn("score", F.least(F.col("p") / F.lit(declare), F.lit(1.0))).select(*hosts.columns, "score")

@@ -6,6 +6,7 @@ import random
 from statistics import mean
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lograft.operators.bots import host_behaviour, score_hosts, undeclared_bots
@@ -55,3 +56,11 @@ def test_logs_without_declared_bots(log):
     found = undeclared_bots(log.where("host LIKE 'reader1%'")).collect()
     assert found and all(r.score is None for r in found)
     assert undeclared_bots(log.limit(0)).collect() == []
+
+
+def test_scores_in_a_session_that_observed_another_table(spark, log):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    assert undeclared_bots(log).where("score > 0").count() > 0
+    assert len(undeclared_bots(log).collect()) == 260
