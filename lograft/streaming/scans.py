@@ -4,13 +4,15 @@ A host scans at the instant of a miss if its misses of the time before, up to
 then, have enough different urls.  It is reported when it begins to: when it has
 not scanned for as long.  Whether it has can only be told once no earlier line
 can arrive any more, so each host's misses are kept until the watermark has
-passed them, and a timer wakes the host up then."""
+passed them, and a timer wakes the host up then.  Hosts share timers and state in
+groups, since handing a group to Python takes far longer than judging a host."""
 
 from __future__ import annotations
 
 import sys
 from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -30,7 +32,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Lines of a day arrive in the files of that day and the next, in clocks up to 18
 # hours ahead of or behind UTC; in UTC, none comes later than this after another.
 LATEST = "4 days"
-STATE = "at array<long>, url array<string>, judged long, scanned long"
+STATE = "host array<string>, at array<long>, url array<string>, judged long, scanner array<string>, scanned array<long>"
+# Fixed, since the groups of a running job can't change.
+HOST_GROUPS = 256
 ALERTS = "host string, ts timestamp, urls long"
 
 
@@ -39,7 +43,8 @@ def misses(lines: DataFrame) -> DataFrame:
     daily logs.  Lines written neither on the file's day nor on the day before
     are left out, so that one wrong clock doesn't end the wait for all others."""
     late = F.date_diff(log_date(F.col("file")), L.local_date(F.col("time_raw")))
-    log = valid_log(lines).where((F.col("status") == 404) & F.col("verb").isNotNull() & late.isin(0, 1))
+    # Few lines can be misses; the others needn't be parsed.
+    log = valid_log(lines.where(F.instr("line", "404 ") > 0)).where((F.col("status") == 404) & F.col("verb").isNotNull() & late.isin(0, 1))
     return log.select("host", L.instant(F.col("time_raw")).alias("ts"), "url").where("ts is not null")
 
 
@@ -78,31 +83,50 @@ def scan_alerts(lines: DataFrame, urls: int = 3, hours: int = 24) -> DataFrame:
     seconds = hours * 3600
 
     def watch(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        at, url, judged, scanned = state.get if state.exists else ([], [], 0, None)
-        found = set(zip(at, url))
+        host, at, url, judged, scanner, scanned = state.get if state.exists else ([], [], [], 0, [], [])
+        found, before = set(zip(host, at, url)), dict(zip(scanner, scanned))
         for batch in batches:
-            found.update(zip(batch["at"].tolist(), batch["url"].tolist()))
-        found = sorted(found)
+            found.update(zip(batch["host"].tolist(), batch["at"].tolist(), batch["url"].tolist()))
         until = state.getCurrentWatermarkMs() // 1000
-        alerts, scanned = judge(found, judged, until, scanned, urls, seconds)
-        found = [miss for miss in found if miss[0] >= until - seconds]
-        if found:
-            # The last scan is among the misses kept, or else too old to matter.
-            state.update(([t for t, _ in found], [u for _, u in found], max(judged, until), scanned))
-            waiting = next((t for t, _ in found if t >= until), found[-1][0] + seconds)
-            state.setTimeoutTimestamp((waiting + 1) * 1000)
+        alerts, kept, scans, wake = [], [], {}, []
+        for name, rows in groupby(sorted(found), lambda miss: miss[0]):
+            own = [(t, u) for _, t, u in rows]
+            new, last = judge(own, judged, until, before.get(name), urls, seconds)
+            alerts += [(name, t, n) for t, n in new]
+            own = [miss for miss in own if miss[0] >= until - seconds]
+            if own:
+                # The last scan is among the misses kept, or else too old to matter.
+                kept += [(name, t, u) for t, u in own]
+                if last is not None:
+                    scans[name] = last
+                wake.append(next((t for t, _ in own if t >= until), own[-1][0] + seconds))
+        if kept:
+            state.update((*map(list, zip(*kept)), max(judged, until), list(scans), list(scans.values())))
+            state.setTimeoutTimestamp((min(wake) + 1) * 1000)
         elif state.exists:
             state.remove()
         if alerts:
-            yield pd.DataFrame({"host": key[0], "ts": pd.to_datetime([t for t, _ in alerts], unit="s", utc=True), "urls": [n for _, n in alerts]})
+            names, instants, counts = zip(*alerts)
+            yield pd.DataFrame({"host": names, "ts": pd.to_datetime(instants, unit="s", utc=True), "urls": counts})
 
     watched = misses(lines).withWatermark("ts", LATEST).select("host", "ts", F.unix_seconds("ts").alias("at"), "url")
-    return watched.groupBy("host").applyInPandasWithState(watch, ALERTS, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    watched = watched.withColumn("group", F.pmod(F.xxhash64("host"), F.lit(HOST_GROUPS)))
+    return watched.groupBy("group").applyInPandasWithState(watch, ALERTS, STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def start_scan_alerts(lines: DataFrame, out_path: str, checkpoint: str, available_now: bool = True, urls: int = 3, hours: int = 24) -> StreamingQuery:
     """Appends alerts to a Parquet table, each exactly once.  A stopped job
-    resumes from ``checkpoint``, its hosts' misses included."""
+    resumes from ``checkpoint``, its hosts' misses included.
+
+    A new job divides its state into as many parts as the cluster runs tasks at
+    once: each part costs a Python task per batch, even if it is empty."""
     writer = scan_alerts(lines, urls, hours).writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(out_path)
+    spark = lines.sparkSession
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    # A stream keeps the settings of its start.
+    spark.conf.set("spark.sql.shuffle.partitions", str(min(int(before), spark.sparkContext.defaultParallelism)))
+    try:
+        return writer.start(out_path)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

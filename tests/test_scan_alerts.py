@@ -9,7 +9,7 @@ import random
 
 from lograft.sources.text import stream_with_filename
 from lograft.streaming.jobs import run_to_completion
-from lograft.streaming.scans import ALERTS, judge, start_scan_alerts
+from lograft.streaming.scans import ALERTS, HOST_GROUPS, judge, start_scan_alerts
 
 UTC = dt.timezone.utc
 START = dt.datetime(2012, 3, 1, tzinfo=UTC)
@@ -71,3 +71,21 @@ def test_alerts_arrive_once_over_stops_and_idle_hosts_are_forgotten(spark, tmp_p
     found = [(r.host, dt.datetime.fromtimestamp(r.t, UTC), r.urls) for r in rows]
     assert len(found) == len(set(found)) and set(found) == want and len(want) > 5
     assert progress.stateOperators[0].numRowsTotal == 1  # the host of the last file
+
+
+def test_state_grows_neither_with_the_hosts_nor_with_shuffle_partitions(spark, tmp_path):
+    line = '{} - - [01/Mar/2012:10:00:0{} +0000] "GET /{} HTTP/1.1" 404 1 "-" "x"\n'
+    os.makedirs(f"{tmp_path}/in/n")
+    with gzip.open(f"{tmp_path}/in/n/access.log-20120301.gz", "wt") as f:
+        f.writelines(line.format(f"host{h}", n, n) for h in range(2000) for n in range(2))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        query = start_scan_alerts(stream_with_filename(spark, f"{tmp_path}/in"), f"{tmp_path}/alerts", f"{tmp_path}/checkpoint")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    run_to_completion(query)
+    state = query.recentProgress[0].stateOperators[0]
+    assert state.numRowsTotal <= HOST_GROUPS
+    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
