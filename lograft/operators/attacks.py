@@ -10,6 +10,8 @@ from lograft.operators.forensics import SQLI_KEYWORDS, has_all
 from lograft.session import run_folder
 from lograft.sources.tables import stage_table
 
+HITS_PER_TASK = 50_000
+
 
 def attack_steps(log: DataFrame, keywords: tuple[str, ...] = SQLI_KEYWORDS) -> DataFrame:
     """step1, step2, step3, attackers, others: sequences of one to three paths
@@ -40,8 +42,12 @@ def attack_steps(log: DataFrame, keywords: tuple[str, ...] = SQLI_KEYWORDS) -> D
     # Each hit comes after the first hits of so many paths; of equally many, the
     # earliest hit is enough.
     firsts = visited.groupBy("host").agg(F.array_sort(F.collect_list(F.struct("first", "path"))).alias("firsts"))
-    placed = hits.join(kept, "path").join(firsts, "host").withColumn("after", F.size(F.filter("firsts", lambda f: f["first"] < F.col("t"))))
-    earliest = placed.where("after > 0").groupBy("host", "path", "after").agg(F.min("t").alias("t"), F.first("firsts").alias("firsts"))
+    # A hit follows many paths, so what a task makes of its hits is far larger than
+    # they are: more hits are dealt to more tasks.
+    parts = max(log.sparkSession.sparkContext.defaultParallelism, hits.count() // HITS_PER_TASK)
+    placed = hits.join(kept, "path").repartition(parts, "host").join(firsts, "host").withColumn("after", F.size(F.filter("firsts", lambda f: f["first"] < F.col("t"))))
+    # The lists of first hits join again later, so as not to travel with each hit.
+    earliest = placed.where("after > 0").groupBy("host", "path", "after").agg(F.min("t").alias("t")).join(firsts, "host")
     before = earliest.select("host", "t", F.col("path").alias("step2"), F.explode(F.slice("firsts", F.lit(1), F.col("after"))["path"]).alias("step1"))
     follows = before.groupBy("host", "step1", "step2").agg(F.min("t").alias("t")).join(hosts, "host")
     follows = stage_table(follows, f"{folder}/follows")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+from lograft.operators import attacks
 from lograft.operators.attacks import attack_steps
 
 
@@ -32,3 +33,12 @@ def test_sequences_agree_with_listing_all(spark):
     found = [tuple(r) for r in attack_steps(log).collect()]
     assert len(found) == len(set(found)) and set(found) == want and len(want) > 10
     assert attack_steps(log.where("host = 'z'")).collect() == []
+
+
+def test_more_hits_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(attacks, "HITS_PER_TASK", 10)
+    dealt, repartition = [], type(spark.range(0)).repartition
+    monkeypatch.setattr(type(spark.range(0)), "repartition", lambda df, n, *by: dealt.append((n, *by)) or repartition(df, n, *by))
+    rows = [(f"h{n % 7}", f"01/Mar/2012:10:{n // 60:02d}:{n % 60:02d} +0000", "GET", f"/{n % 3}", "select from") for n in range(300)]
+    found = attack_steps(spark.createDataFrame(rows, "host string, time_raw string, verb string, url string, request string")).collect()
+    assert dealt == [(30, "host")] and len(found) == 3 + 9 + 27
