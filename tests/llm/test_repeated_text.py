@@ -1,6 +1,7 @@
 """Removed bytes agree with comparing all strings of the window's length."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -79,3 +80,17 @@ def test_repeated_rows_rows_without_id_and_none(spark):
     df = spark.createDataFrame([(1, long), (1, long), (None, "short"), (None, None)], "doc_id long, text string")
     assert sorted(r.n_removed for r in R.remove_repeats(df, window=40).collect()) == [0, 0, 60, 60]
     assert R.remove_repeats(df.limit(0)).collect() == []
+
+
+def test_the_largest_index_fits_in_a_task():
+    # Made-up copies of one passage, each with a change of its own.
+    pick = random.Random(9)
+    batch_bytes, most_segments = R.repeated_spans.__defaults__
+    longest = R.SEGMENT_WINDOWS + R.WINDOW - 1
+    passage = bytes(pick.choice(b"abcdefgh") for _ in range(longest))
+    texts = [passage[:i] + b"!" + passage[i + 1 :] for i in (pick.randrange(longest) for _ in range(batch_bytes // longest + most_segments))]
+    tracemalloc.start()
+    R.RunIndex(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300_000_000
