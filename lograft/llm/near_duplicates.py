op8_near_duplicates: compare the members of a bucket in full only where needed

Symptom: the query took 688 CPU seconds per input GB (JVM 373, Python 303, GC 10) over 0.51 GB.
Evidence: comparing unsettled buckets in full took 77 task seconds, nearly all of it Python's fixed cost for each small group; on a table of a fifth of that size, most of these buckets held two texts that had been compared already, and many others had the same members in several bands.
Fix: buckets of two are left out, and of several buckets with the same members one is compared.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 784 -> 567 s, shuffle 3.11 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 2.44 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 5177 -> 2861 s, shuffle 34.19 -> 25.39 GB, spill 0.00 -> 0.00 GB, read 24.43 -> 24.40 GB, longest task 54 -> 34 s, peak JVM execution memory of a task 650 -> 650 MB; with hot keys, at 0.6 GB of input CPU 1151 -> 1041 s, shuffle 2.18 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.13 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 344 -> 311 MB.

@@ -165,11 +165,22 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def unsettled(crowded: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
     """``band, i, j, _row, label``: the members of buckets that hold several
-    labels, dealt out so that every two blocks ``i <= j`` of a bucket meet."""
+    labels, dealt out so that every two blocks ``i <= j`` of a bucket meet.
+
+    A bucket of two is settled, since one of them led it.  Texts much alike meet in
+    many bands; of buckets with the same members one is returned."""
+    crowded = crowded.where("size > 2")
     named = crowded.join(labels, crowded["_row"] == labels["node"], "left").select("band", "_row", F.coalesce("label", "_row").alias("label"))
     sized = named.join(sets.select("_row", F.size("_set").alias("shingles")), "_row")
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("shingles") / BLOCK_SHINGLES)).cast("int")
-    mixed_bands = sized.groupBy("band").agg(F.min("label").alias("low"), F.max("label").alias("high"), blocks.alias("blocks")).where("low < high")
+    members = F.struct(F.count("*"), F.min("_row"), F.max("_row"), F.bit_xor(F.xxhash64("_row")))
+    mixed_bands = (
+        sized.groupBy("band")
+        .agg(F.min("label").alias("low"), F.max("label").alias("high"), blocks.alias("blocks"), members.alias("members"))
+        .where("low < high")
+        .groupBy("members", "blocks")
+        .agg(F.min("band").alias("band"))
+    )
     own = F.pmod(F.hash("_row"), "blocks").alias("own")
     return (
         named.join(mixed_bands.select("band", "blocks"), "band")

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from lograft.llm.near_duplicates import drop_near_duplicates, near_duplicates, prob_minhash
+from lograft.llm.near_duplicates import drop_near_duplicates, near_duplicates, prob_minhash, unsettled
 
 
 def shingles(text):
@@ -76,6 +76,17 @@ def test_twins_among_many_texts_of_one_template(spark, monkeypatch):
     assert {r.doc_id: r._class for r in got} == dict(enumerate(all_pairs(rows)))
 
 
+def test_members_are_compared_in_full_once(spark):
+    buckets = {10: [1, 2], 11: [1, 2, 3], 12: [3, 1, 2], 13: [1, 2, 4], 14: [4, 5, 6], 15: [2, 3, 4, 5]}
+    crowded = spark.createDataFrame([(b, r, len(m)) for b, m in buckets.items() for r in m], "band long, _row long, size long")
+    labels = spark.createDataFrame([(4, 4), (5, 4), (6, 4)], "node long, label long")
+    sets = spark.createDataFrame([(r, [r]) for r in range(1, 7)], "_row long, _set array<long>")
+    found = {}
+    for r in unsettled(crowded, labels, sets).collect():
+        found.setdefault(r.band, []).append(r._row)
+    assert {b: sorted(m) for b, m in found.items()} == {11: [1, 2, 3], 13: [1, 2, 4], 15: [2, 3, 4, 5]}
+
+
 def test_repeated_rows_and_rows_without_id(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (None, "other words stand here now"), (2, None)]
     df = spark.createDataFrame(rows, "doc_id long, text string")
