op8_near_duplicates: compute the registers of a text in half the time

Symptom: most of the query's time went into the signatures of texts: 145 task seconds over 0.51 GB, half of them Python's.
Evidence: profiled step by step, a slow sort that finds repeated shingles and a search for the latest register of every text, repeated for up to 1,300 arrivals, took more than half of the register computation.
Fix: repeated shingles are found with the faster sort, and the latest register is looked up again only for texts where one changed. Registers are the same bit for bit.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 784 -> 567 s, shuffle 3.11 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 2.44 -> 2.44 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 5177 -> 2861 s, shuffle 34.19 -> 25.39 GB, spill 0.00 -> 0.00 GB, read 24.43 -> 24.40 GB, longest task 54 -> 34 s, peak JVM execution memory of a task 650 -> 650 MB; with hot keys, at 0.6 GB of input CPU 1151 -> 1041 s, shuffle 2.18 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.13 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 344 -> 311 MB.

@@ -50,28 +50,39 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Places, in order, of one of each value."""
+    order = np.argsort(values)
+    values = values[order]
+    return np.sort(order[np.append(True, values[1:] != values[:-1])[: len(order)]])
+
+
 def prob_minhash(texts: np.ndarray, shingles: np.ndarray, count: int) -> np.ndarray:
     """Registers of ``count`` texts, one row each: the shingle of the earliest
     arrival in every register.  ``shingles[i]`` belongs to text ``texts[i]``.
 
     A shingle counts once, however often it occurs.  All texts take one arrival
     of each shingle at a time; a shingle drops out once it is later than every
-    register of its text."""
+    register of its text.  The latest register of a text is looked
+    up again only when one of them has changed."""
     shingles = shingles.astype(np.uint64)
-    own = mixed(shingles + texts.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-    _, first = np.unique(own, return_index=True)
-    text, shingle = texts[first], shingles[first]
+    kept = distinct(mixed(shingles + texts.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
+    text, shingle = texts[kept], shingles[kept]
     registers = np.zeros(count * REGISTERS, np.uint64)
     earliest = np.full(count * REGISTERS, np.inf)
+    latest = np.full(count, np.inf)
     at, draw = np.zeros(len(text)), mixed(shingle)
     while len(text):
         draw = mixed(draw + np.uint64(0x9E3779B97F4A7C15))
         at = at - np.log(((draw >> np.uint64(11)) + 0.5) / 2.0**53)
         place = text * REGISTERS + (mixed(draw) % np.uint64(REGISTERS)).astype(np.int64)
         np.minimum.at(earliest, place, at)
-        won = at == earliest[place]
+        won = np.flatnonzero(at == earliest[place])
         registers[place[won]] = shingle[won]
-        alive = at < earliest.reshape(count, REGISTERS).max(axis=1)[text]
+        changed = text[won]
+        changed = changed[np.diff(changed, prepend=-1) > 0]
+        latest[changed] = earliest.reshape(count, REGISTERS)[changed].max(axis=1)
+        alive = np.flatnonzero(at < latest[text])
         text, shingle, at, draw = text[alive], shingle[alive], at[alive], draw[alive]
     return registers.reshape(count, REGISTERS)
 

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from lograft.llm.near_duplicates import drop_near_duplicates, near_duplicates, prob_minhash, unsettled
+from lograft.llm.near_duplicates import distinct, drop_near_duplicates, near_duplicates, prob_minhash, unsettled
 
 
 def shingles(text):
@@ -103,6 +103,16 @@ def test_registers_estimate_the_similarity():
     assert set(registers[2]) == {a[0]}
 
 
+def test_registers_depend_neither_on_repeats_nor_on_other_texts():
+    rng = np.random.default_rng(2)
+    texts = [rng.integers(-(2**62), 2**62, n) for n in (1, 3, 40, 2000, 0, 7)]
+    repeated = [rng.permutation(np.concatenate([t, t, t[:5]])) for t in texts]
+    together = prob_minhash(np.repeat(range(6), [len(t) for t in repeated]), np.concatenate(repeated), 6)
+    alone = [prob_minhash(np.zeros(len(t), np.int64), t, 1)[0] for t in texts]
+    assert (together == alone).all()
+    assert distinct(np.array([7, 3, 7, 5, 3])).size == 3 and distinct(np.array([], np.uint64)).size == 0
+
+
 def test_equal_rows_and_columns_named_like_internal_ones(spark):
     rows = [(1, "one text in a thousand copies", "k", "d", "r")] * 1000 + [(2, "another text that stands alone", "k", "d", "r")]
     df = spark.createDataFrame(rows, "doc_id long, text string, _key string, _digest string, row string")
