op11_page_articles: read tags in their usual form in one step

Symptom: the query took 605 CPU seconds per input GB (JVM 65, Python 537, GC 3) over 0.14 GB.
Evidence: nearly all of it went into parsing pages, 78 of about 87 task seconds in the two stages that do it; the standard parser matched several expressions for every tag and counted lines, and words in class names were looked for in tags without any.
Fix: tags that are a name and quoted attributes are read with one expression, all others as before, and the rest is done only where it is needed. Lines are the same on all 12,820 pages of the smaller table.
Effect: at 0.6 GB of input CPU 316 -> 223 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 80 -> 80 MB; at 6 GB of input CPU 1509 -> 1080 s, shuffle 2.40 -> 2.40 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 3.65 GB, longest task 42 -> 29 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 0.6 GB of input CPU 204 -> 212 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -45,12 +45,22 @@ APART_NAMES = set(
 )
 HEADERS = {"header", "masthead"}
 
+# Elements whose content is read by rules of its own.
+RAW = set("iframe noembed noframes plaintext script style textarea title xmp".split())
+# Tags as most pages write them: a name and quoted attributes without references.
+START_TAG = re.compile(r'<([a-zA-Z][a-zA-Z0-9]*)((?:[\t\n\r\f ]+[a-zA-Z][a-zA-Z-]*="[^"&]*")*)>')
+ATTRIBUTE = re.compile(r'([a-zA-Z][a-zA-Z-]*)="([^"]*)"')
+END_TAG = re.compile(r"</([a-zA-Z][a-zA-Z0-9]*)>")
+
 # What markup says about a line.
 OTHER, ARTICLE, MAIN, OUTSIDE = range(4)
 
 
 class PageLines(HTMLParser):
-    """Text lines of a page, each with what its elements say about it."""
+    """Text lines of a page, each with what its elements say about it.
+
+    Tags in their usual form are read here, which takes far less time; all
+    others, and comments and scripts, are left to ``HTMLParser``."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -59,22 +69,46 @@ class PageLines(HTMLParser):
         self.lines: list[str] = []
         self.kinds: list[int] = []
 
+    def updatepos(self, i: int, j: int) -> int:
+        return j  # Line numbers, which are counted here, aren't needed.
+
+    def parse_starttag(self, i: int) -> int:
+        found = START_TAG.match(self.rawdata, i)
+        if not found or found[1].lower() in RAW:
+            return super().parse_starttag(i)
+        self.handle_starttag(found[1].lower(), [(name.lower(), value) for name, value in ATTRIBUTE.findall(found[2])])
+        return found.end()
+
+    def parse_endtag(self, i: int) -> int:
+        found = END_TAG.match(self.rawdata, i)
+        if not found or self.cdata_elem is not None:
+            return super().parse_endtag(i)
+        self.handle_endtag(found[1].lower())
+        return found.end()
+
     def end_line(self) -> None:
+        if not self.pieces:
+            return
         text = " ".join("".join(self.pieces).split())
         self.pieces = []
         if text:
             self.lines.append(text)
             self.kinds.append(self.open[-1][1])
 
-    def kind_of(self, tag: str, attributes: dict[str, str | None]) -> int | None:
-        around = self.open[-1][1]
-        if around is None or tag in UNSEEN or "hidden" in attributes:
-            return None
+    def words_of(self, tag: str, attributes: dict[str, str | None]) -> set[str]:
         names = " ".join(filter(None, (attributes.get(a) for a in ("class", "id", "role")))).lower()
+        if not names:
+            return set()
         # An element may be named after features around it, such as a sidebar or
         # open comments; for the large ones only whole names count.
         names = re.sub(r"(?<!\S)(has|no|with|without)[-_]\S+", "", names)
-        words = set(names.split() if tag in ("article", "main", "body", "html") else re.findall("[a-z]+", names))
+        return set(names.split() if tag in ("article", "main", "body", "html") else re.findall("[a-z]+", names))
+
+    def kind_of(self, tag: str, attributes: dict[str, str | None]) -> int | None:
+        around = self.open[-1][1]
+        if around is None or tag in UNSEEN or "hidden" in attributes:
+            return None
+        words = self.words_of(tag, attributes) if attributes else set()
         if around == OUTSIDE or tag in APART or words & APART_NAMES and tag not in ("body", "html"):
             return OUTSIDE
         if around == OTHER and (tag == "header" or words & HEADERS and tag not in ("body", "html")):

@@ -1,6 +1,7 @@
 """Articles of web pages.  All pages and URLs are made up for the test."""
 
 import random
+from html.parser import HTMLParser
 
 import pytest
 
@@ -44,6 +45,37 @@ def test_article_of_a_single_page(html, text):
     assert "\n".join(lines[i] for i in H.article_lines(kinds)[0]) == text
 
 
+PIECES = """<p> </p> <P> <div> </div> <div_class="ad_box"> <div_CLASS='ad'> <div_id=nav> <div_hidden> <div_class=""> <a_href="/x?a=1&amp;b"> </a>
+<a_title="1>2"> <a_title="<p>"> <article_class="post"_id="p"> </article> </article_> <br> <br/> <li_class="menu"/> <script> </script> <style> </style>
+<title> </title> <textarea> </textarea> <iframe> </iframe> <xmp> </xmp> <!-- --> <!doctype_html> <?php_?> < > </ </> </1> <div_class="open <p_a="1"b="2">
+<div_id="a"_id="ad"> <div_class="a&amp;d"> <h1\tid="x"> <my-tag> <svg:a> <main> </main> &lt; &am text other_words " ' = / &""".split()
+
+
+def test_tags_are_read_as_html_parser_reads_them():
+    class Reference(H.PageLines):
+        updatepos, parse_starttag, parse_endtag = HTMLParser.updatepos, HTMLParser.parse_starttag, HTMLParser.parse_endtag
+
+    def lines(parser, html):
+        parser.feed(html)
+        parser.close()
+        parser.end_line()
+        return parser.lines, parser.kinds
+
+    rng = random.Random(6)
+    for _ in range(5000):
+        html = "".join(rng.choice(PIECES).replace("_", " ") + rng.choice(("", " ", "w")) for _ in range(rng.randrange(1, 25)))
+        assert H.page_lines(html) == lines(Reference(), html), html
+
+
+def test_usual_tags_are_read_in_one_step(monkeypatch):
+    left = []
+    for name in ("parse_starttag", "parse_endtag"):
+        read = getattr(HTMLParser, name)
+        monkeypatch.setattr(HTMLParser, name, lambda self, i, read=read: left.append(self.rawdata[i : i + 7]) or read(self, i))
+    H.page_lines('<div class="a" id="b"><p>one</p><script>x</script><a href=x>two</a></div>')
+    assert left == ["<script", "</scrip", "<a href"]
+
+
 def test_neighbours_lose_what_they_share(spark):
     page = lambda *lines: "".join(f"<div>{line}</div>" for line in lines)
     rows = [
